@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from payledger.config import AMOUNT_TYPE, NULL_TOKENS, TYPE_ALIASES
 
 # Unicode white space as Python's str.strip() sees it: the Unicode White_Space
-# property plus the four ASCII separator controls 0x1C-0x1F.
-WS_CLASS = r"[\s\x1c-\x1f]"
-_OUTER_WS = rf"(?U)^{WS_CLASS}+|{WS_CLASS}+$"
-_INNER_WS = rf"(?U){WS_CLASS}+"
+# property plus the four ASCII separator controls 0x1C-0x1F. As a character
+# set for trimming, and as a regex class for matching runs inside a value.
+WS_CHARS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+WS_CLASS = "[" + "".join(f"\\u{ord(ch):04x}" for ch in WS_CHARS) + "]"
+_INNER_WS = f"{WS_CLASS}+"
 
 # After the accounting marks are removed an amount must be a plain decimal
 # number in ASCII digits: optional sign, digits with an optional point and
@@ -35,7 +36,7 @@ MDY_SHAPE = rf"^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}})( {_TIME})?$"
 YMD_SHAPE = rf"^([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}})([ T]{_TIME})?$"
 
 # Leading five-digit account code after optional white space.
-ACCOUNT_SHAPE = rf"(?U)^{WS_CLASS}*([0-9]{{5}})"
+ACCOUNT_SHAPE = rf"^{WS_CLASS}*([0-9]{{5}})"
 
 
 def _col(c: Column | str) -> Column:
@@ -45,10 +46,11 @@ def _col(c: Column | str) -> Column:
 def strip_ws(c: Column | str) -> Column:
     """Remove outer Unicode white space (tabs and no-break spaces included).
 
-    Spark's ``trim`` only removes ASCII spaces, which would leave the tabs
-    and no-break spaces found in real extracts.
+    Plain ``trim`` only removes spaces, which would leave the tabs and
+    no-break spaces found in real extracts; trimming a character set is
+    much cheaper than a regular expression.
     """
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def null_tokens_to_null(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
@@ -76,7 +78,9 @@ def parse_amount(c: Column | str) -> Column:
     does a value too large for the type. Rounds half-up at six places.
     """
     t = amount_text(c)
-    return F.when(t.rlike(AMOUNT_SHAPE), t.try_cast(AMOUNT_TYPE))
+    # The decimal cast accepts exactly AMOUNT_SHAPE, except that it also reads
+    # non-ASCII digits; an all-ASCII test is far cheaper than the regex.
+    return F.when(F.octet_length(t) == F.length(t), t.try_cast(AMOUNT_TYPE))
 
 
 def amount_or_zero(c: Column | str, numeric: bool = False) -> Column:
@@ -97,26 +101,18 @@ def parse_posting_date(c: Column | str) -> Column:
     does not exist gives null.
     """
     s = strip_ws(c)
-    ymd = (
-        F.when(
-            s.rlike(MDY_SHAPE),
-            F.concat_ws(
-                "-",
-                F.regexp_extract(s, MDY_SHAPE, 3),
-                F.regexp_extract(s, MDY_SHAPE, 1),
-                F.regexp_extract(s, MDY_SHAPE, 2),
-            ),
-        ).when(
-            s.rlike(YMD_SHAPE),
-            F.concat_ws(
-                "-",
-                F.regexp_extract(s, YMD_SHAPE, 1),
-                F.regexp_extract(s, YMD_SHAPE, 2),
-                F.regexp_extract(s, YMD_SHAPE, 3),
-            ),
+
+    def part(shape: str, group: int) -> Column:
+        return F.regexp_extract(s, shape, group).cast("int")
+
+    def day(shape: str, y: int, m: int, d: int) -> Column:
+        # An impossible day (2025-02-30) gives null rather than an error.
+        midnight = F.try_make_timestamp_ntz(
+            part(shape, y), part(shape, m), part(shape, d), F.lit(0), F.lit(0), F.lit(0)
         )
-    )
-    return F.try_to_date(ymd, "y-M-d")
+        return midnight.cast("date")
+
+    return F.when(s.rlike(MDY_SHAPE), day(MDY_SHAPE, 3, 1, 2)).when(s.rlike(YMD_SHAPE), day(YMD_SHAPE, 1, 2, 3))
 
 
 def account_code(c: Column | str) -> Column:

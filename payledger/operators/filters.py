@@ -8,6 +8,7 @@ so Catalyst can push it into the Parquet scan.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -56,10 +57,29 @@ def tolerant_match(c: Column | str, value: str) -> Column:
     return F.lower(strip_ws(F.coalesce(_col(c), F.lit("")))) == value.lower()
 
 
+# Windows up to this many days are tested as a set of days (see date_in).
+_MAX_SET_DAYS = 366
+
+
+def date_in(posting_date: Column | str, start: datetime.date, end: datetime.date) -> Column:
+    """True when the date lies in ``[start, end]``; null for a null date.
+
+    Spark generates no shared subexpressions inside filters, so a range test
+    (``>=`` and ``<=``) would parse the date text twice per row. A set test
+    over the window's days (a hash lookup) references it once; very long
+    windows fall back to the range test.
+    """
+    d = _col(posting_date)
+    n = (end - start).days + 1
+    if 0 < n <= _MAX_SET_DAYS:
+        return d.isin([start + datetime.timedelta(days=i) for i in range(n)])
+    return d.between(F.lit(start), F.lit(end))
+
+
 def in_window(posting_date: Column | str, start, end) -> Column:
     """True when the date lies in ``[start, end]``; never null."""
     s, e = validate_window(start, end)
-    return F.coalesce(_col(posting_date).between(F.lit(s), F.lit(e)), F.lit(False))
+    return F.coalesce(date_in(posting_date, s, e), F.lit(False))
 
 
 def has_vendor(name: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
@@ -113,7 +133,7 @@ def filter_date_window(
     require_first(df, [date_col])
     s, e = validate_window(start, end)
     dated = df.withColumn(out_col, parse_posting_date(date_col))
-    return dated.where(F.col(out_col).between(F.lit(s), F.lit(e)))
+    return dated.where(date_in(out_col, s, e))
 
 
 def drop_null_vendor(df: DataFrame, vendor_col: str = "Name", tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
