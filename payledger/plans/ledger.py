@@ -24,8 +24,8 @@ from payledger.functions.cleansing import (
     parse_posting_date,
 )
 from payledger.functions.rules import classify, measure_columns
-from payledger.operators import audit, cleanse, filters, summary, validate
-from payledger.plans.tables import keep_table, ledger_lines, newest_extract_lines
+from payledger.operators import audit, cleanse, filters, periods, summary, validate
+from payledger.plans.tables import keep_table, ledger_lines, newest_extract_lines, table
 
 START, END = DEFAULT_WINDOW
 
@@ -219,3 +219,23 @@ def type_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_vendor_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct vendors per extract file."""
     return summary.approx_vendor_counts(ledger_lines(spark, data_dir))
+
+
+def vendor_fiscal_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor and fiscal week of the newest extract: line count and the four measures.
+
+    The weekly report for every week at once, on the 4-5-4 fiscal calendar;
+    the default filter applies and days outside every fiscal year drop.
+    """
+    lines = filters.filter_ledger(newest_extract_lines(spark, data_dir))
+    return periods.vendor_fiscal_week_totals(lines, table(spark, data_dir, "fiscal_years"))
+
+
+def window_vendor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid requested window and vendor: line count and the four measures.
+
+    Runs the weekly report for every window users asked for in one pass over
+    the newest extract; invalid windows are left out.
+    """
+    lines = filters.filter_ledger(newest_extract_lines(spark, data_dir))
+    return periods.window_vendor_totals(lines, table(spark, data_dir, "report_windows"))
