@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 from payledger.config import AMOUNT_TYPE, NULL_TOKENS, TYPE_ALIASES
 
 # Unicode white space as Python's str.strip() sees it: the Unicode White_Space
-# property plus the four ASCII separator controls 0x1C-0x1F. As a character
-# set for trimming, and as a regex class for matching runs inside a value.
+# property plus the four ASCII separator controls 0x1C-0x1F (all below U+3001).
 WS_CHARS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
-WS_CLASS = "[" + "".join(f"\\u{ord(ch):04x}" for ch in WS_CHARS) + "]"
-_INNER_WS = f"{WS_CLASS}+"
+_WS_NOT_SPACE = WS_CHARS.replace(" ", "")
 
 # After the accounting marks are removed an amount must be a plain decimal
 # number in ASCII digits: optional sign, digits with an optional point and
@@ -35,8 +33,8 @@ _TIME = r"[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?"
 MDY_SHAPE = rf"^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}})( {_TIME})?$"
 YMD_SHAPE = rf"^([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}})([ T]{_TIME})?$"
 
-# Leading five-digit account code after optional white space.
-ACCOUNT_SHAPE = rf"^{WS_CLASS}*([0-9]{{5}})"
+# Leading five-digit account code (after outer white space is stripped).
+ACCOUNT_SHAPE = r"^([0-9]{5})"
 
 
 def _col(c: Column | str) -> Column:
@@ -102,17 +100,23 @@ def parse_posting_date(c: Column | str) -> Column:
     """
     s = strip_ws(c)
 
-    def part(shape: str, group: int) -> Column:
-        return F.regexp_extract(s, shape, group).cast("int")
-
-    def day(shape: str, y: int, m: int, d: int) -> Column:
+    def day(y: Column, m: Column, d: Column) -> Column:
         # An impossible day (2025-02-30) gives null rather than an error.
         midnight = F.try_make_timestamp_ntz(
-            part(shape, y), part(shape, m), part(shape, d), F.lit(0), F.lit(0), F.lit(0)
+            y.cast("int"), m.cast("int"), d.cast("int"), F.lit(0), F.lit(0), F.lit(0)
         )
         return midnight.cast("date")
 
-    return F.when(s.rlike(MDY_SHAPE), day(MDY_SHAPE, 3, 1, 2)).when(s.rlike(YMD_SHAPE), day(YMD_SHAPE, 1, 2, 3))
+    # Once the shape is checked, plain substring cuts find the numbers; that
+    # is far cheaper than extracting regex groups.
+    mdy = day(
+        F.substring(F.substring_index(s, "/", -1), 1, 4),
+        F.substring_index(s, "/", 1),
+        F.substring_index(F.substring_index(s, "/", 2), "/", -1),
+    )
+    ymd_day = F.substring_index(F.substring_index(F.substring_index(s, "-", -1), " ", 1), "T", 1)
+    ymd = day(F.substring(s, 1, 4), F.substring_index(F.substring_index(s, "-", 2), "-", -1), ymd_day)
+    return F.when(s.rlike(MDY_SHAPE), mdy).when(s.rlike(YMD_SHAPE), ymd)
 
 
 def account_code(c: Column | str) -> Column:
@@ -121,13 +125,18 @@ def account_code(c: Column | str) -> Column:
     Leading white space is skipped and nothing after the digits is checked,
     so ``211090 Reserve`` gives 21109.
     """
-    digits = F.regexp_extract(_col(c), ACCOUNT_SHAPE, 1)
+    digits = F.regexp_extract(strip_ws(c), ACCOUNT_SHAPE, 1)
     return F.nullif(digits, F.lit("")).cast("int")
 
 
 def normalise_type(c: Column | str) -> Column:
-    """Trim, lower-case and collapse inner white-space runs to one space."""
-    return F.regexp_replace(F.lower(strip_ws(c)), _INNER_WS, " ")
+    """Trim, lower-case and collapse inner white-space runs to one space.
+
+    Every white-space character first becomes a space (a character mapping);
+    only values that then hold a double space need the regex.
+    """
+    spaced = F.translate(F.lower(strip_ws(c)), _WS_NOT_SPACE, " " * len(_WS_NOT_SPACE))
+    return F.when(spaced.contains("  "), F.regexp_replace(spaced, "  +", " ")).otherwise(spaced)
 
 
 def recode(c: Column | str, mapping: Mapping[str, str]) -> Column:
