@@ -95,11 +95,15 @@ def ledger_filter_condition(
     keep_category_value: str = "Home Services",
     numeric_amount: bool = False,
 ) -> Column:
-    """The weekly report's row filter as one predicate; never null."""
+    """The weekly report's row filter as one predicate; never null.
+
+    Conjuncts are evaluated left to right and stop at the first false one,
+    so the cheap text tests come before the amount parse.
+    """
     return (
-        nonzero_amount(amount, numeric_amount)
-        & exact_match(merch, keep_merch_value)
+        exact_match(merch, keep_merch_value)
         & tolerant_match(category, keep_category_value)
+        & nonzero_amount(amount, numeric_amount)
     )
 
 
