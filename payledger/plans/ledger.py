@@ -239,3 +239,9 @@ def window_vendor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = filters.filter_ledger(newest_extract_lines(spark, data_dir))
     return periods.window_vendor_totals(lines, table(spark, data_dir, "report_windows"))
+
+
+def vendor_report_preview(spark: SparkSession, data_dir: str, start=START, end=END, n: int = 5) -> DataFrame:
+    """The first five vendors of the weekly report by name, for a quick look."""
+    lines = filters.filter_ledger(newest_extract_lines(spark, data_dir))
+    return summary.preview(summary.vendor_totals(lines, start, end, order=False), n)

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from payledger.operators.filters import filter_ledger
-from payledger.operators.summary import vendor_totals
+from payledger.operators.summary import preview, vendor_totals
 from tests.helpers import ledger_rows
 
 # Invented ledger lines; Memo says what should happen to each.
@@ -107,3 +107,8 @@ def test_filter_names_first_missing_column(golden):
 def test_column_names_are_case_sensitive(golden):
     with pytest.raises(KeyError, match="Amount"):
         filter_ledger(golden.withColumnRenamed("Amount", "AMOUNT"))
+
+
+def test_preview_is_first_vendors_by_name(golden):
+    out = preview(vendor_totals(filter_ledger(golden), START, END, order=False), 2).collect()
+    assert [r.Vendor for r in out] == ["Acme", "Birch"]
