@@ -1,13 +1,13 @@
 """Vendor totals over many periods at once: fiscal weeks and requested windows.
 
-Both reports first total each vendor's lines per posting day (a partial and
-final hash aggregate, so no vendor's lines ever meet in one task), and only
-then join the much smaller (vendor, day) table with the periods: the join
-input grows with vendors x days, not with lines. A period's days are
-expanded into rows, which turns the range test ``day between start and end``
-into an equi-join. The period side is broadcast only when its row count,
-checked with one small job first, is within ``broadcast_rows``; otherwise
-Spark shuffles both sides on the day.
+A period's days are expanded into rows, which turns the range test ``day
+between start and end`` into an equi-join on the day. The period side is
+broadcast only when its row count, checked with one small job first, is
+within ``broadcast_rows``; otherwise Spark shuffles both sides on the day.
+Where lines would be joined through a shuffle, or could match several
+periods (overlapping windows), each vendor's lines are first totalled per
+posting day (a partial and final hash aggregate, so no vendor's lines meet
+in one task): the join input then grows with vendors x days, not with lines.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from payledger.functions.cleansing import (
     parse_posting_date,
 )
 from payledger.functions.rules import classify, measure
+from payledger.functions.fiscal import period_of_week, report_label
 from payledger.operators.calendar import fiscal_calendar
 from payledger.operators.filters import amount_value
 from payledger.operators.validate import check_windows, require_all
@@ -31,7 +32,7 @@ BROADCAST_ROWS = 2_000_000
 _NAMES = [m[2] for m in MEASURES]
 
 
-def daily_vendor_totals(
+def _measured_lines(
     df: DataFrame,
     *,
     date_col: str = "Date",
@@ -41,11 +42,7 @@ def daily_vendor_totals(
     vendor_col: str = "Name",
     rules: RuleSet | None = None,
 ) -> DataFrame:
-    """Per vendor and posting day: line count and the four measures.
-
-    Lines without a readable date or a vendor are left out; an unreadable
-    amount counts as zero (pass a filtered ledger to apply the weekly filter).
-    """
+    """One row per line with a vendor and a readable date: its day and four measures."""
     require_all(df, [date_col, amount_col, account_col, type_col, vendor_col])
     amount = F.coalesce(amount_value(df, amount_col), F.lit(0).cast(AMOUNT_TYPE))
     lines = df.select(
@@ -54,18 +51,23 @@ def daily_vendor_totals(
         amount.alias("amount_value"),
         classify(account_code(account_col), canonical_type(type_col), rules).alias("line_class"),
     ).where(F.col("Vendor").isNotNull() & F.col("posting_date").isNotNull())
-    return lines.groupBy("Vendor", "posting_date").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        *[F.sum(measure("line_class", "amount_value", m[0])).alias(m[2]) for m in MEASURES],
+    return lines.select(
+        "Vendor", "posting_date", F.lit(1).cast("bigint").alias("line_count"),
+        *[measure("line_class", "amount_value", m[0]).alias(m[2]) for m in MEASURES],
     )
 
 
-def _period_side(periods: DataFrame, rows: int, broadcast_rows: int) -> DataFrame:
-    return F.broadcast(periods) if rows <= broadcast_rows else periods
+def daily_vendor_totals(df: DataFrame, **columns) -> DataFrame:
+    """Per vendor and posting day: line count and the four measures.
+
+    Lines without a readable date or a vendor are left out; an unreadable
+    amount counts as zero (pass a filtered ledger to apply the weekly filter).
+    """
+    return _totals(_measured_lines(df, **columns), ["Vendor", "posting_date"])
 
 
-def _totals(joined: DataFrame, keys: list[str]) -> DataFrame:
-    return joined.groupBy(*keys).agg(
+def _totals(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(
         F.sum("line_count").alias("line_count"),
         *[F.sum(n).cast(TOTAL_TYPE).alias(n) for n in _NAMES],
     )
@@ -76,13 +78,25 @@ def vendor_fiscal_week_totals(
 ) -> DataFrame:
     """Per vendor and fiscal week: line count and the four measures.
 
+    Each day lies in at most one fiscal week, so when the calendar is small
+    enough to broadcast the lines are joined to it map-side and aggregated
+    once. A larger calendar is joined to per-day vendor totals instead.
     Days outside every fiscal year of ``fiscal_years`` are left out.
     """
-    daily = daily_vendor_totals(df, **columns)
     rows = fiscal_years.agg(F.sum(F.col("week_count") * 7)).first()[0] or 0
-    calendar = _period_side(fiscal_calendar(fiscal_years), rows, broadcast_rows)
-    joined = daily.join(calendar, daily["posting_date"] == calendar["day"])
-    return _totals(joined, ["Vendor", "fiscal_year", "fiscal_week", "fiscal_period", "week_label"])
+    calendar = fiscal_calendar(fiscal_years).select("day", "fiscal_year", "fiscal_week")
+    if rows <= broadcast_rows:
+        lines, calendar = _measured_lines(df, **columns), F.broadcast(calendar)
+    else:
+        lines = daily_vendor_totals(df, **columns)
+    joined = lines.join(calendar, lines["posting_date"] == calendar["day"])
+    weekly = _totals(joined, ["Vendor", "fiscal_year", "fiscal_week"])
+    return weekly.select(
+        "Vendor", "fiscal_year", "fiscal_week",
+        period_of_week("fiscal_week").alias("fiscal_period"),
+        report_label(period_of_week("fiscal_week"), "fiscal_week").alias("week_label"),
+        "line_count", *_NAMES,
+    )
 
 
 def window_vendor_totals(
@@ -97,5 +111,6 @@ def window_vendor_totals(
     rows = valid.agg(F.sum(F.datediff("end_day", "start_day") + 1)).first()[0] or 0
     days = valid.select("window_id", F.explode(F.sequence("start_day", "end_day")).alias("day"))
     daily = daily_vendor_totals(df, **columns)
-    joined = daily.join(_period_side(days, rows, broadcast_rows), daily["posting_date"] == F.col("day"))
+    days = F.broadcast(days) if rows <= broadcast_rows else days
+    joined = daily.join(days, daily["posting_date"] == F.col("day"))
     return _totals(joined, ["window_id", "Vendor"])
