@@ -20,6 +20,9 @@ from payledger.functions.cleansing import null_tokens_to_null
 from payledger.sources.snapshots import choose_latest, list_folder
 
 CARET = "^"
+# Folder entries worth listing when looking for extracts; the exact name
+# pattern is checked afterwards.
+EXTRACT_GLOB = "AP_Analysis_Report_*"
 
 
 def read_extract(
@@ -99,11 +102,12 @@ def load_latest_extract(
 ) -> tuple[DataFrame, str]:
     """Choose the newest extract of a folder by the stamp in its name and read it.
 
-    The folder is listed without recursion. Raises ``FileNotFoundError``
-    when no name matches, and ``ValueError`` when a stamp is impossible or
-    the newest extract is empty. Returns the lines and the chosen name.
+    The folder is listed without recursion, and only entries named like an
+    extract are looked at. Raises ``FileNotFoundError`` when no name
+    matches, and ``ValueError`` when a stamp is impossible or the newest
+    extract is empty. Returns the lines and the chosen name.
     """
-    listing = list_folder(spark, folder)
+    listing = list_folder(spark, folder, name_glob=EXTRACT_GLOB)
     path, _, _ = choose_latest(listing, include_dirs=True)
     lines = read_extract(spark, f"{folder.rstrip('/')}/{path}", multi_line=multi_line, mode=mode)
     return lines, path

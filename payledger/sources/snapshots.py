@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote, urlparse
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,23 +92,36 @@ def _relative(uri: str, root: str) -> str:
     return path[len(root):].lstrip("/") if path.startswith(root) else path
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+def list_folder(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
     """List a folder's top-level entries: ``path``, ``is_dir``, ``size_bytes``, ``modified_at``.
 
-    Files in sub-folders are not entries of their own: a sub-folder is one
-    directory entry whose size is that of its files. Spark's file index does
-    the listing, so any Hadoop file system works, and file contents are not
-    read. The listing is metadata with one row per file.
+    Only entries whose names match ``name_glob`` are listed, and only those
+    are descended into: files below a matching sub-folder are not entries of
+    their own, the sub-folder is one directory entry whose size is that of
+    its files. Spark's file index does the listing, so any Hadoop file system
+    works, and file contents are not read. The result is metadata with one
+    row per listed file; a folder with no matching entry gives no rows.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     root = unquote(urlparse(folder).path).rstrip("/")
+    schema = "path string, is_dir boolean, size_bytes bigint, modified_at timestamp"
+    try:
+        files = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .load(f"{folder.rstrip('/')}/{name_glob}")
+        )
+        listed = files.inputFiles()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
     sizes = {
         _relative(r["path"], root): (r["length"], r["modificationTime"])
         for r in files.select("path", "length", "modificationTime").collect()
     }
     entries: dict[str, list] = {}
     # Zero-byte files yield no binaryFile row, but the file index lists them.
-    for uri in files.inputFiles():
+    for uri in listed:
         rel = _relative(uri, root)
         length, mtime = sizes.get(rel, (0, None))
         top, _, rest = rel.partition("/")
@@ -117,4 +130,4 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
         if mtime is not None and (entry[2] is None or mtime > entry[2]):
             entry[2] = mtime
     rows = [(p, d, s, m) for p, (d, s, m) in sorted(entries.items())]
-    return spark.createDataFrame(rows, "path string, is_dir boolean, size_bytes bigint, modified_at timestamp")
+    return spark.createDataFrame(rows, schema)

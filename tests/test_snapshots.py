@@ -134,3 +134,27 @@ def test_export_round_trip(spark, extract_folder, tmp_folder):
 def test_read_extract_file(spark, extract_folder):
     df = read_extract(spark, str(extract_folder / "AP_Analysis_Report_20250825_055959.csv"))
     assert df.count() == 1 and df.first().Name == "Old"
+
+
+def test_spark_written_extracts(spark, tmp_folder):
+    from payledger.sources import write_extract
+
+    lines = spark.createDataFrame(
+        [("Bill", "8/20/2025", "B1", "Acme", 'memo "q"\nnext', "21110", " 5 ", "Merch", "Home Services", "S")],
+        ", ".join(f"{c} string" for c in HEADER.split("^")),
+    )
+    write_extract(lines.repartition(3), str(tmp_folder / "AP_Analysis_Report_20250825_060000.csv"))
+    got, name = load_latest_extract(spark, str(tmp_folder))
+    assert name == "AP_Analysis_Report_20250825_060000.csv"
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in lines.collect()]
+    # An empty Spark-written extract that is newest must fail, not fall back.
+    spark.createDataFrame([], "v string").write.text(str(tmp_folder / "AP_Analysis_Report_20250901_000000.csv"))
+    with pytest.raises(ValueError, match="empty"):
+        load_latest_extract(spark, str(tmp_folder))
+
+
+def test_listing_by_name(spark, extract_folder):
+    names = {r.path for r in list_folder(spark, str(extract_folder), "AP_Analysis_Report_*").collect()}
+    assert "sub" not in names and "ap_analysis_report_20260101_000000.csv" not in names
+    assert "AP_Analysis_Report_20260101_000000.csv.bak" in names
+    assert list_folder(spark, str(extract_folder), "nothing_*").count() == 0
