@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime
 from dataclasses import dataclass, field
-from decimal import Decimal
 
 from pyspark.sql.types import DecimalType
 
@@ -52,7 +51,6 @@ DEFAULT_WINDOW = (datetime.date(2025, 8, 18), datetime.date(2025, 8, 24))
 # Exact money type of a parsed amount, and of sums over it.
 AMOUNT_TYPE = DecimalType(28, 6)
 TOTAL_TYPE = DecimalType(38, 6)
-ZERO = Decimal(0)
 
 # Ledger column names as the extract writer names them.
 LEDGER_COLUMNS = (
