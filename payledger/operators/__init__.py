@@ -2,6 +2,7 @@
 
 from payledger.operators.audit import rejected_lines, reject_reason
 from payledger.operators.calendar import fiscal_calendar, fiscal_week_labels
+from payledger.operators.duplicates import duplicate_lines
 from payledger.operators.cleanse import (
     classify_lines,
     clean_null_tokens,
@@ -51,6 +52,7 @@ __all__ = [
     "classify_lines",
     "clean_null_tokens",
     "drop_null_vendor",
+    "duplicate_lines",
     "extract_control_totals",
     "filter_category",
     "filter_date_window",

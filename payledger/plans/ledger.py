@@ -24,7 +24,7 @@ from payledger.functions.cleansing import (
     parse_posting_date,
 )
 from payledger.functions.rules import classify, measure_columns
-from payledger.operators import audit, cleanse, filters, periods, summary, validate
+from payledger.operators import audit, cleanse, duplicates, filters, periods, summary, validate
 from payledger.plans.tables import keep_table, ledger_lines, newest_extract_lines, table
 
 START, END = DEFAULT_WINDOW
@@ -245,3 +245,8 @@ def vendor_report_preview(spark: SparkSession, data_dir: str, start=START, end=E
     """The first five vendors of the weekly report by name, for a quick look."""
     lines = filters.filter_ledger(newest_extract_lines(spark, data_dir))
     return summary.preview(summary.vendor_totals(lines, start, end, order=False), n)
+
+
+def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines occurring more than once, identically, within an extract, with their count."""
+    return duplicates.duplicate_lines(ledger_lines(spark, data_dir))
