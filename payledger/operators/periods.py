@@ -32,7 +32,7 @@ BROADCAST_ROWS = 2_000_000
 _NAMES = [m[2] for m in MEASURES]
 
 
-def _measured_lines(
+def _classified_lines(
     df: DataFrame,
     *,
     date_col: str = "Date",
@@ -42,37 +42,49 @@ def _measured_lines(
     vendor_col: str = "Name",
     rules: RuleSet | None = None,
 ) -> DataFrame:
-    """One row per line with a vendor and a readable date: its day and four measures."""
+    """One row per line with a vendor and a readable date: day, amount and class."""
     require_all(df, [date_col, amount_col, account_col, type_col, vendor_col])
     amount = F.coalesce(amount_value(df, amount_col), F.lit(0).cast(AMOUNT_TYPE))
-    lines = df.select(
+    typed = df.select(
         null_tokens_to_null(vendor_col).alias("Vendor"),
         parse_posting_date(date_col).alias("posting_date"),
         amount.alias("amount_value"),
-        classify(account_code(account_col), canonical_type(type_col), rules).alias("line_class"),
+        account_code(account_col).alias("account_code"),
+        canonical_type(type_col).alias("type_canonical"),
     ).where(F.col("Vendor").isNotNull() & F.col("posting_date").isNotNull())
-    return lines.select(
-        "Vendor", "posting_date", F.lit(1).cast("bigint").alias("line_count"),
-        *[measure("line_class", "amount_value", m[0]).alias(m[2]) for m in MEASURES],
+    # A separate projection: the rule chain reads code and type as columns.
+    return typed.select(
+        "Vendor", "posting_date", "amount_value",
+        classify("account_code", "type_canonical", rules).alias("line_class"),
     )
 
 
-def daily_vendor_totals(df: DataFrame, **columns) -> DataFrame:
-    """Per vendor and posting day: line count and the four measures.
-
-    Lines without a readable date or a vendor are left out; an unreadable
-    amount counts as zero (pass a filtered ledger to apply the weekly filter).
-    """
-    return _totals(_measured_lines(df, **columns), ["Vendor", "posting_date"])
+def _sum_lines(lines: DataFrame, keys: list[str]) -> DataFrame:
+    # The measures are summed over the line_class attribute computed once
+    # below the aggregate, rather than projected as four columns that would
+    # each repeat the classification.
+    return lines.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        *[F.sum(measure("line_class", "amount_value", m[0])).cast(TOTAL_TYPE).alias(m[2]) for m in MEASURES],
+    )
 
 
-def _totals(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _sum_totals(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.sum("line_count").alias("line_count"),
         *[F.sum(n).cast(TOTAL_TYPE).alias(n) for n in _NAMES],
     )
 
 
+def daily_vendor_totals(df: DataFrame, **columns) -> DataFrame:
+    """Per vendor and posting day: line count and the four measures.
+
+    Lines without a readable date or a vendor are left out; an unreadable
+    amount counts as zero (pass a filtered ledger to apply the weekly filter).
+    """
+    return _sum_lines(_classified_lines(df, **columns), ["Vendor", "posting_date"])
+
+
 def vendor_fiscal_week_totals(
     df: DataFrame, fiscal_years: DataFrame, *, broadcast_rows: int = BROADCAST_ROWS, **columns
 ) -> DataFrame:
@@ -85,12 +97,13 @@ def vendor_fiscal_week_totals(
     """
     rows = fiscal_years.agg(F.sum(F.col("week_count") * 7)).first()[0] or 0
     calendar = fiscal_calendar(fiscal_years).select("day", "fiscal_year", "fiscal_week")
+    keys = ["Vendor", "fiscal_year", "fiscal_week"]
     if rows <= broadcast_rows:
-        lines, calendar = _measured_lines(df, **columns), F.broadcast(calendar)
+        lines = _classified_lines(df, **columns)
+        weekly = _sum_lines(lines.join(F.broadcast(calendar), lines["posting_date"] == calendar["day"]), keys)
     else:
-        lines = daily_vendor_totals(df, **columns)
-    joined = lines.join(calendar, lines["posting_date"] == calendar["day"])
-    weekly = _totals(joined, ["Vendor", "fiscal_year", "fiscal_week"])
+        daily = daily_vendor_totals(df, **columns)
+        weekly = _sum_totals(daily.join(calendar, daily["posting_date"] == calendar["day"]), keys)
     return weekly.select(
         "Vendor", "fiscal_year", "fiscal_week",
         period_of_week("fiscal_week").alias("fiscal_period"),
@@ -113,4 +126,4 @@ def window_vendor_totals(
     daily = daily_vendor_totals(df, **columns)
     days = F.broadcast(days) if rows <= broadcast_rows else days
     joined = daily.join(days, daily["posting_date"] == F.col("day"))
-    return _totals(joined, ["window_id", "Vendor"])
+    return _sum_totals(joined, ["window_id", "Vendor"])

@@ -23,7 +23,7 @@ from payledger.functions.cleansing import (
     parse_amount,
     parse_posting_date,
 )
-from payledger.functions.rules import classify, measure_columns
+from payledger.functions.rules import measure_columns
 from payledger.operators import audit, cleanse, duplicates, filters, periods, summary, validate
 from payledger.plans.tables import keep_table, ledger_lines, newest_extract_lines, table
 
@@ -89,17 +89,19 @@ def ledger_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = newest_extract_lines(spark, data_dir)
     amount = filters.amount_value(lines, "Amount")
-    code, ctype = account_code("Account"), canonical_type("Type")
-    classified = lines.select(
+    typed = lines.select(
         null_tokens_to_null("Name").alias("Name"),
         "Date", "Amount", "Account", "Type", "merchType", "Category",
         parse_posting_date("Date").alias("posting_date"),
         F.coalesce(amount, F.lit(0).cast("decimal(28,6)")).alias("amount_value"),
-        code.alias("account_code"),
-        ctype.alias("type_canonical"),
-        classify(code, ctype).alias("line_class"),
+        account_code("Account").alias("account_code"),
+        canonical_type("Type").alias("type_canonical"),
         filters.ledger_filter_condition(amount, numeric_amount=True).alias("passes_filter"),
     )
+    classified = cleanse.with_line_class(typed).select(
+        "Name", "Date", "Amount", "Account", "Type", "merchType", "Category", "posting_date",
+        "amount_value", "account_code", "type_canonical", "line_class", "passes_filter",
+    )
     return keep_table(classified, "classified_ledger")
 
 
@@ -173,11 +175,13 @@ def measure_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of the newest extract with its amount spread into the four measures."""
     lines = newest_extract_lines(spark, data_dir)
     amount = F.coalesce(filters.amount_value(lines, "Amount"), F.lit(0).cast("decimal(28,6)"))
-    classed = lines.select(
+    typed = lines.select(
         "Name",
-        classify(account_code("Account"), canonical_type("Type")).alias("line_class"),
+        account_code("Account").alias("account_code"),
+        canonical_type("Type").alias("type_canonical"),
         amount.alias("amount_value"),
     )
+    classed = cleanse.with_line_class(typed).select("Name", "line_class", "amount_value")
     return classed.select("Name", "line_class", "amount_value", *measure_columns("line_class", "amount_value"))
 
 
