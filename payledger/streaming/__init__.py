@@ -1,5 +1,17 @@
 """Structured Streaming jobs over arriving ledger lines."""
 
-from payledger.streaming.quarantine import quarantine_lines, start_quarantine, stream_line_quarantine
+from payledger.streaming.quarantine import (
+    extract_stream,
+    quarantine_lines,
+    start_extract_quarantine,
+    start_quarantine,
+    stream_line_quarantine,
+)
 
-__all__ = ["quarantine_lines", "start_quarantine", "stream_line_quarantine"]
+__all__ = [
+    "extract_stream",
+    "quarantine_lines",
+    "start_extract_quarantine",
+    "start_quarantine",
+    "stream_line_quarantine",
+]

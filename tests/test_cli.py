@@ -26,3 +26,15 @@ def test_report_and_audit(spark, tmp_folder, capsys):
     assert [(r.Num, r.reject_reason) for r in audit] == [("B2", "amount_unreadable")]
     main(["export", "--extracts", str(extracts), "--out", str(tmp_folder / "export")])
     assert spark.read.option("header", True).csv(str(tmp_folder / "export")).count() == 1
+
+
+def test_quarantine_command(spark, tmp_folder):
+    extracts = tmp_folder / "extracts"
+    extracts.mkdir()
+    (extracts / "AP_Analysis_Report_20250825_060000.csv").write_text(TEXT)
+    args = ["quarantine", "--extracts", str(extracts), "--out", str(tmp_folder / "q"),
+            "--checkpoint", str(tmp_folder / "chk"), "--start", "2025-08-18", "--end", "2025-08-24"]
+    main(args)
+    main(args)
+    rows = spark.read.parquet(str(tmp_folder / "q")).collect()
+    assert [(r.Num, r.reject_reason) for r in rows] == [("B2", "amount_unreadable")]
