@@ -24,7 +24,7 @@ from payledger.functions.cleansing import (
     parse_posting_date,
 )
 from payledger.functions.rules import measure_columns
-from payledger.operators import audit, cleanse, duplicates, filters, periods, summary, validate
+from payledger.operators import audit, cleanse, duplicates, filters, names, periods, summary, validate
 from payledger.plans.tables import keep_table, ledger_lines, newest_extract_lines, table
 
 START, END = DEFAULT_WINDOW
@@ -254,3 +254,8 @@ def vendor_report_preview(spark: SparkSession, data_dir: str, start=START, end=E
 def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines occurring more than once, identically, within an extract, with their count."""
     return duplicates.duplicate_lines(ledger_lines(spark, data_dir))
+
+
+def vendor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor names of the newest extract that differ only by case, Unicode form or outer space."""
+    return names.vendor_name_variants(newest_extract_lines(spark, data_dir))
