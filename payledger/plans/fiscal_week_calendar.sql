@@ -1,5 +1,5 @@
 -- Every day of the fiscal years with year, week, period and label.
--- DuckDB reference query over the input tables registered as views by name.
+-- DuckDB query stating the expected result, over the input tables registered as views by name.
 WITH d AS (
   SELECT CAST(day AS DATE) AS day, fiscal_year, CAST(1 + (CAST(day AS DATE) - start_date) // 7 AS INTEGER) AS fiscal_week
   FROM fiscal_years, generate_series(CAST(start_date AS TIMESTAMP), CAST(start_date + 7 * week_count - 1 AS TIMESTAMP), INTERVAL 1 DAY) t(day)

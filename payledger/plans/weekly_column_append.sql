@@ -1,3 +1,3 @@
 -- The weekly sheet with the next week's column appended, empty.
--- DuckDB reference query over the input tables registered as views by name.
+-- DuckDB query stating the expected result, over the input tables registered as views by name.
 SELECT *, CAST(NULL AS DECIMAL(38,6)) AS period_7_week_29 FROM payable_weekly
