@@ -2,6 +2,8 @@
 
 from payledger.operators.audit import rejected_lines, reject_reason
 from payledger.operators.calendar import fiscal_calendar, fiscal_week_labels
+from payledger.operators.changes import extract_changes, previous_extract
+from payledger.operators.names import vendor_name_variants
 from payledger.operators.duplicates import duplicate_lines
 from payledger.operators.cleanse import (
     classify_lines,
@@ -53,6 +55,7 @@ __all__ = [
     "clean_null_tokens",
     "drop_null_vendor",
     "duplicate_lines",
+    "extract_changes",
     "extract_control_totals",
     "filter_category",
     "filter_date_window",
@@ -63,6 +66,7 @@ __all__ = [
     "fiscal_week_labels",
     "ledger_row_counts",
     "next_week",
+    "previous_extract",
     "reject_reason",
     "rejected_lines",
     "require_all",
@@ -73,6 +77,7 @@ __all__ = [
     "type_value_profile",
     "validate_window",
     "vendor_class_control_totals",
+    "vendor_name_variants",
     "vendor_totals",
     "week_label_table",
     "weekly_long",

@@ -24,8 +24,8 @@ from payledger.functions.cleansing import (
     parse_posting_date,
 )
 from payledger.functions.rules import measure_columns
-from payledger.operators import audit, cleanse, duplicates, filters, names, periods, summary, validate
-from payledger.plans.tables import keep_table, ledger_lines, newest_extract_lines, table
+from payledger.operators import audit, changes, cleanse, duplicates, filters, names, periods, summary, validate
+from payledger.plans.tables import keep_table, ledger_lines, newest_extract_lines, newest_extract_name, table
 
 START, END = DEFAULT_WINDOW
 
@@ -259,3 +259,16 @@ def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor names of the newest extract that differ only by case, Unicode form or outer space."""
     return names.vendor_name_variants(newest_extract_lines(spark, data_dir))
+
+
+def extract_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the newest extract that are new, gone or changed since last week's extract.
+
+    Last week's extract is the latest one stamped at least seven days before
+    the newest, so a re-run or aborted export minutes earlier is never the
+    baseline.
+    """
+    listing = table(spark, data_dir, "extract_listing")
+    newest = newest_extract_name(spark, data_dir)
+    older = changes.previous_extract(listing, newest)
+    return changes.extract_changes(ledger_lines(spark, data_dir), older, newest)
