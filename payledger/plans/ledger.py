@@ -1,11 +1,13 @@
 """Ledger jobs over a folder of tables, one function per job.
 
 Each job takes a Spark session and the folder holding the Parquet tables
-(``ap_extract_lines`` and ``extract_listing``) and returns a DataFrame. The
+(``ap_extract_lines`` and ``extract_listing``; ``fiscal_years`` and
+``report_windows`` for the period reports) and returns a DataFrame. The
 per-line jobs are narrow projections or filters of one scan; the summaries
-are one or two partial-then-final hash aggregations. Jobs on "the newest
-extract" choose it from the listing first (one tiny job) and push the name
-test into the ledger scan.
+are one or two partial-then-final hash aggregations, and the period reports
+join a size-checked broadcast of the periods. Jobs on "the newest extract"
+choose it from the listing first (one tiny job) and push the name test into
+the ledger scan.
 """
 
 from __future__ import annotations
