@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from payledger.config import DEFAULT_WINDOW
 from payledger.operators.filters import filter_ledger, ledger_filter_condition
 from payledger.operators.summary import vendor_totals
+from payledger.operators.validate import validate_window
 from payledger.sources.extract import load_latest_extract, read_delimited_strings, write_delimited
 
 
@@ -40,7 +41,12 @@ class WeeklyReport:
 def weekly_vendor_report(
     spark: SparkSession, extract_folder: str, start=DEFAULT_WINDOW[0], end=DEFAULT_WINDOW[1]
 ) -> WeeklyReport:
-    """Per-vendor accrued purchases, adjustments, bills and payments of the newest extract."""
+    """Per-vendor accrued purchases, adjustments, bills and payments of the newest extract.
+
+    The window is checked before the folder is listed, so a bad request
+    fails at once.
+    """
+    validate_window(start, end)
     lines, name = load_latest_extract(spark, extract_folder)
     filtered = filter_ledger(lines)
     return WeeklyReport(vendor_totals(filtered, start, end), name, lines, filtered)

@@ -158,3 +158,15 @@ def test_listing_by_name(spark, extract_folder):
     assert "sub" not in names and "ap_analysis_report_20260101_000000.csv" not in names
     assert "AP_Analysis_Report_20260101_000000.csv.bak" in names
     assert list_folder(spark, str(extract_folder), "nothing_*").count() == 0
+
+
+def test_failfast_rejects_malformed_lines(spark, tmp_folder):
+    path = _write(tmp_folder, "AP_Analysis_Report_20250825_060000.csv", ["Bill^8/20/2025^x^Acme^m^21110^1^Merch^Home Services^S^extra"])
+    assert read_extract(spark, str(path)).count() == 1
+    with pytest.raises(Exception):
+        read_extract(spark, str(path), mode="FAILFAST").collect()
+
+
+def test_report_checks_window_before_listing(spark, tmp_folder):
+    with pytest.raises(ValueError):
+        weekly_vendor_report(spark, str(tmp_folder / "missing"), "2025-08-24", "2025-08-18")
