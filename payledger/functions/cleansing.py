@@ -26,6 +26,7 @@ _WS_NOT_SPACE = WS_CHARS.replace(" ", "")
 # number in ASCII digits: optional sign, digits with an optional point and
 # fraction (or a bare fraction), optional exponent.
 AMOUNT_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER_CHARS = "0123456789+-.eE"
 
 # Accepted posting-date shapes, month-first or year-first, each with an
 # optional time of day that is dropped.
@@ -76,9 +77,12 @@ def parse_amount(c: Column | str) -> Column:
     does a value too large for the type. Rounds half-up at six places.
     """
     t = amount_text(c)
-    # The decimal cast accepts exactly AMOUNT_SHAPE, except that it also reads
-    # non-ASCII digits; an all-ASCII test is far cheaper than the regex.
-    return F.when(F.octet_length(t) == F.length(t), t.try_cast(AMOUNT_TYPE))
+    # Over the characters of AMOUNT_SHAPE (ASCII digits, sign, point, e/E)
+    # the decimal cast accepts exactly that shape; it would also read other
+    # digits and drop control characters at the ends, so those are ruled out
+    # first by a character-set test, which is far cheaper than the regex.
+    only_number_chars = F.translate(t, _NUMBER_CHARS, "") == ""
+    return F.when(only_number_chars, t.try_cast(AMOUNT_TYPE))
 
 
 def amount_or_zero(c: Column | str, numeric: bool = False) -> Column:

@@ -48,6 +48,11 @@ AMOUNTS = [
     ("", None),
     (None, None),
     ("12345678901234567890123", None),
+    ("5\x01", None),
+    ("\x005", None),
+    ("+.5e-1", Decimal("0.05")),
+    ("1e", None),
+    (".", None),
 ]
 
 
@@ -162,3 +167,13 @@ def test_strip_matches_python_for_unicode_space(spark):
     spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
     values = [f"{s}x{s}y{s}" for s in spaces]
     assert _apply(spark, C.strip_ws, values) == [v.strip() for v in values]
+
+
+def test_amount_matches_shape_rule(spark):
+    import re
+
+    shape = re.compile(C.AMOUNT_SHAPE)
+    samples = ["1", "-1.5", "1e3", "1E+3", "+.5", "5.", ".", "e5", "1e5.5", "--5", "+-5", "1.2.3", "0x10",
+               "5\x01", "\x1f5", "١", "５", "1_000", "Infinity", "NaN", "1d", "1f", " 1", "1 "]
+    got = _apply(spark, lambda c: C.parse_amount(c).isNotNull(), samples)
+    assert got == [bool(shape.match(s.strip().translate(str.maketrans("(", "-", "$,)")))) for s in samples]
