@@ -26,7 +26,8 @@ _WS_NOT_SPACE = WS_CHARS.replace(" ", "")
 # number in ASCII digits: optional sign, digits with an optional point and
 # fraction (or a bare fraction), optional exponent.
 AMOUNT_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NUMBER_CHARS = "0123456789+-.eE"
+# ASCII control characters and space: what the decimal cast trims at the ends.
+_CONTROL_CHARS = "".join(chr(c) for c in range(0x21)) + chr(0x7F)
 
 # Accepted posting-date shapes, month-first or year-first, each with an
 # optional time of day that is dropped.
@@ -77,12 +78,18 @@ def parse_amount(c: Column | str) -> Column:
     does a value too large for the type. Rounds half-up at six places.
     """
     t = amount_text(c)
-    # Over the characters of AMOUNT_SHAPE (ASCII digits, sign, point, e/E)
-    # the decimal cast accepts exactly that shape; it would also read other
-    # digits and drop control characters at the ends, so those are ruled out
-    # first by a character-set test, which is far cheaper than the regex.
-    only_number_chars = F.translate(t, _NUMBER_CHARS, "") == ""
-    return F.when(only_number_chars, t.try_cast(AMOUNT_TYPE))
+    # On ASCII text the decimal cast accepts exactly AMOUNT_SHAPE once it has
+    # dropped control characters at the ends; it also reads non-ASCII digits.
+    # Requiring ASCII and no control character at either end is therefore
+    # exact, and much cheaper than matching the regex.
+    plain = (F.octet_length(t) == F.length(t)) & (F.btrim(t, F.lit(_CONTROL_CHARS)) == t)
+    # A zero with a huge exponent (0E38) is zero, but the cast overflows on
+    # it; only texts the cast rejected reach this check.
+    significand = F.substring_index(F.substring_index(t, "e", 1), "E", 1)
+    zero = F.when(
+        t.rlike(AMOUNT_SHAPE) & (F.translate(significand, "+-.0", "") == ""), F.lit(0).cast(AMOUNT_TYPE)
+    )
+    return F.when(plain, F.coalesce(t.try_cast(AMOUNT_TYPE), zero))
 
 
 def amount_or_zero(c: Column | str, numeric: bool = False) -> Column:

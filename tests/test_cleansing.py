@@ -51,6 +51,9 @@ AMOUNTS = [
     ("5\x01", None),
     ("\x005", None),
     ("+.5e-1", Decimal("0.05")),
+    ("0E38", Decimal("0")),
+    ("-0.0e99", Decimal("0")),
+    ("1E38", None),
     ("1e", None),
     (".", None),
 ]
