@@ -10,8 +10,9 @@ for many neighbouring windows, so that few rows move.
 Parts travel packed: one row holds those that a chunk of texts has in one range
 of hashes. A part that a chunk holds several times moves once, whatever the
 number of its places, so that a passage in a third of all texts overloads no
-task. Give ``spark.sql.shuffle.partitions`` in proportion to the corpus; there
-are four ranges a partition.
+task. From the second level on the range is that of the smallest shorter part
+inside, so that neighbours travel together. There is a range for each of
+``spark.sql.shuffle.partitions``; give that in proportion to the corpus.
 
 Defined cases: a null text has no words and gives an empty text; texts shorter
 than a window stay; a row repeated in full repeats all of its windows.
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payledger.llm.words import Words, chunks, split_words, window_hashes, word_hashes
+from payledger.llm.words import Words, chunks, mix, split_words, window_hashes, word_hashes
 
 #: Words of a window.
 WINDOW = 35
@@ -59,12 +60,12 @@ def _parts(hashes: np.ndarray, length: int) -> np.ndarray:
     return window_hashes(hashes, np.arange(max(0, len(hashes) - length + 1)), length)
 
 
-def _chosen(words: Words, window: int, length: int, before: int | None, marks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the parts that represent windows not ruled out so far."""
+def _chosen(words: Words, window: int, length: int, before: int | None, marks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places and hashes of the parts that represent windows not ruled out so far, and what their range depends on."""
     hashes = word_hashes(words)
     count = len(hashes) - window + 1
     if count < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     ends = np.repeat(words.first[1:], np.diff(words.first))[:count]
     alive = np.arange(count) + window <= ends
     if before is not None:
@@ -77,7 +78,8 @@ def _chosen(words: Words, window: int, length: int, before: int | None, marks: l
     margin = np.zeros(width - 1, np.uint64)
     represents = _slide(np.concatenate((margin, smallest, margin)), width, np.maximum)
     places = np.flatnonzero((represents == parts) & (represents > 0))
-    return places, parts[places]
+    routes = parts if before is None else _slide(shorter, length - before + 1, np.minimum)
+    return places, parts[places], mix(routes[places])
 
 
 def _unpack(blobs: list[bytes] | None) -> np.ndarray:
@@ -91,7 +93,7 @@ def _pack(window: int, length: int, before: int | None, buckets: int) -> Callabl
             marks = [_unpack(x) for x in batch.column("marks").to_pylist()] if before else []
             for begin, end in chunks(texts, 1 << 22):
                 words = split_words(texts[begin:end])
-                places, hashes = _chosen(words, window, length, before, marks[begin:end])
+                places, hashes, routes = _chosen(words, window, length, before, marks[begin:end])
                 owner = np.searchsorted(words.first, places, side="right") - 1
                 starts = (places - words.first[owner]).astype(np.int32)
                 owners = keys[begin:end][owner]
@@ -101,7 +103,7 @@ def _pack(window: int, length: int, before: int | None, buckets: int) -> Callabl
                 once = first[counts > 1]
                 rows = np.concatenate((np.arange(len(places)), once))
                 states = np.concatenate((states, np.full(len(once), _SEVERAL, np.uint8)))
-                spread = np.where(states == _SURE, owners[rows].view(np.uint64), hashes[rows]) % np.uint64(buckets)
+                spread = np.where(states == _SURE, owners[rows].view(np.uint64), routes[rows]) % np.uint64(buckets)
                 order = np.argsort(spread, kind="stable")
                 bucket, cuts = np.unique(spread[order], return_index=True)
                 rows, states = rows[order], states[order]
@@ -158,7 +160,7 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW, text_col:
     columns = [F.col(f"`{c}`") for c in documents.columns if c != text_col]
     texts = documents.select(
         F.xxhash64(*documents.columns).alias("key"), F.struct(*columns).alias("row"), F.col(text_col).alias("text"))
-    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     marks, before = None, None
     for length in part_lengths(window):
         rows = texts if marks is None else texts.join(marks, "key")
