@@ -83,13 +83,28 @@ def parse_amount(c: Column | str) -> Column:
     # Requiring ASCII and no control character at either end is therefore
     # exact, and much cheaper than matching the regex.
     plain = (F.octet_length(t) == F.length(t)) & (F.btrim(t, F.lit(_CONTROL_CHARS)) == t)
-    # A zero with a huge exponent (0E38) is zero, but the cast overflows on
-    # it; only texts the cast rejected reach this check.
+    scientific = t.contains("e") | t.contains("E")
+    return F.when(plain & scientific, _scientific_amount(t)).when(plain, t.try_cast(AMOUNT_TYPE))
+
+
+def _scientific_amount(t: Column) -> Column:
+    """A number with an exponent, or null; no exponent, however large, reaches the cast unless it can matter.
+
+    The cast writes the number out in full, which takes long or fails for
+    huge exponents. A text of n characters holds a value below 10^n that is
+    a multiple of 10^-n, so an exponent under -(n + 7) rounds it to zero and
+    one over n + 22 makes it too large for the type, unless all digits are 0.
+    """
+    exponent = F.regexp_extract(t, "[eE][+-]?0*([0-9]*)$", 1)
+    size = F.when(F.length(exponent) > 9, 999_999_999).otherwise(F.coalesce(exponent.try_cast("int"), F.lit(0)))
+    small = t.rlike("[eE]-")
     significand = F.substring_index(F.substring_index(t, "e", 1), "E", 1)
-    zero = F.when(
-        t.rlike(AMOUNT_SHAPE) & (F.translate(significand, "+-.0", "") == ""), F.lit(0).cast(AMOUNT_TYPE)
+    zero = F.lit(0).cast(AMOUNT_TYPE)
+    return F.when(
+        t.rlike(AMOUNT_SHAPE),
+        F.when((F.translate(significand, "+-.0", "") == "") | (small & (size > F.length(t) + 7)), zero)
+        .when(small | (size <= F.length(t) + 22), t.try_cast(AMOUNT_TYPE)),
     )
-    return F.when(plain, F.coalesce(t.try_cast(AMOUNT_TYPE), zero))
 
 
 def amount_or_zero(c: Column | str, numeric: bool = False) -> Column:

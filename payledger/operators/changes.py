@@ -7,7 +7,9 @@ identities whose counts or totals differ:
 
 - ``new``: only in the newer extract;
 - ``gone``: only in the older one;
-- ``changed``: in both, with a different line count or amount total.
+- ``changed``: in both, with a different line count or amount total;
+- ``earlier``: only in the newer one, dated before the older one's first
+  day, so that the older one could not hold it.
 
 Both extracts are read in one scan and compared in one aggregation keyed by
 the identity (a partial then final hash aggregate, nulls equal to nulls), so
@@ -23,11 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.config import AMOUNT_TYPE, TOTAL_TYPE
+from payledger.functions.cleansing import parse_posting_date
 from payledger.operators.filters import amount_value
 from payledger.operators.validate import require_all
 from payledger.sources.snapshots import catalog
 
-
 def previous_extract(listing: DataFrame, newest: str, min_gap: datetime.timedelta = datetime.timedelta(days=7)) -> str:
     """The latest qualifying extract stamped at least ``min_gap`` before ``newest``.
 
@@ -53,13 +55,16 @@ def extract_changes(
     *,
     source_col: str = "source_file",
     amount_col: str = "Amount",
+    date_col: str = "Date",
     identity: Sequence[str] | None = None,
 ) -> DataFrame:
     """Identities whose line count or amount total differs between two extracts."""
-    require_all(lines, [source_col, amount_col])
+    require_all(lines, [source_col, amount_col, date_col])
     keys = list(identity or [c for c in lines.columns if c not in (source_col, amount_col)])
     pair = lines.where(F.col(source_col).isin(older, newer))
     is_new = F.col(source_col) == newer
+    posted = parse_posting_date(date_col)
+    first_day = pair.where(~is_new).agg(F.min(posted)).first()[0]
     amount = F.coalesce(amount_value(pair, amount_col), F.lit(0).cast(AMOUNT_TYPE))
     compared = pair.groupBy(*keys).agg(
         F.count_if(~is_new).alias("old_lines"),
@@ -68,7 +73,8 @@ def extract_changes(
         F.coalesce(F.sum(F.when(is_new, amount)), F.lit(0)).cast(TOTAL_TYPE).alias("new_amount"),
     )
     status = (
-        F.when(F.col("old_lines") == 0, "new")
+        F.when((F.col("old_lines") == 0) & (posted < F.lit(first_day)), "earlier")
+        .when(F.col("old_lines") == 0, "new")
         .when(F.col("new_lines") == 0, "gone")
         .when((F.col("old_lines") != F.col("new_lines")) | (F.col("old_amount") != F.col("new_amount")), "changed")
     )

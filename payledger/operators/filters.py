@@ -2,8 +2,8 @@
 
 Each filter has a predicate form (a boolean Column that is never null, for
 counting and auditing) and a DataFrame form. All are narrow: no shuffle.
-Where a predicate can be stated on the bare column (an exact match) it is,
-so Catalyst can push it into the Parquet scan.
+The DataFrame forms state an exact match on the bare column, which Catalyst
+pushes into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -48,6 +48,11 @@ def exact_match(c: Column | str, value: str) -> Column:
     return F.coalesce(c == value, F.lit(False))
 
 
+def _where_equal(df: DataFrame, name: str, value: str) -> DataFrame:
+    """Keep rows by :func:`exact_match`, stated so that the scan can test it."""
+    return df.where(F.col(name) == value if value else exact_match(name, value))
+
+
 def tolerant_match(c: Column | str, value: str) -> Column:
     """Equality after stripping outer white space and lower-casing the column.
 
@@ -117,7 +122,7 @@ def filter_nonzero_amount(df: DataFrame, amount_col: str = "Amount") -> DataFram
 def filter_merch_type(df: DataFrame, value: str = "Merch", merch_col: str = "merchType") -> DataFrame:
     """Keep rows whose merchandise type equals ``value`` exactly."""
     require_first(df, [merch_col])
-    return df.where(exact_match(merch_col, value))
+    return _where_equal(df, merch_col, value)
 
 
 def filter_category(df: DataFrame, value: str = "Home Services", category_col: str = "Category") -> DataFrame:
@@ -162,7 +167,7 @@ def filter_ledger(
     category, in that order. Idempotent: a parsed amount parses to itself.
     """
     require_first(df, [amount_col, merch_col, category_col])
-    parsed = df.withColumn(amount_col, amount_value(df, amount_col))
+    parsed = _where_equal(df, merch_col, keep_merch_value).withColumn(amount_col, amount_value(df, amount_col))
     return parsed.where(
         ledger_filter_condition(
             amount_col, merch_col, category_col, keep_merch_value, keep_category_value, numeric_amount=True

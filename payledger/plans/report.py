@@ -39,7 +39,8 @@ class WeeklyReport:
 
 
 def weekly_vendor_report(
-    spark: SparkSession, extract_folder: str, start=DEFAULT_WINDOW[0], end=DEFAULT_WINDOW[1]
+    spark: SparkSession, extract_folder: str, start=DEFAULT_WINDOW[0], end=DEFAULT_WINDOW[1],
+    part_folders: bool = False,
 ) -> WeeklyReport:
     """Per-vendor accrued purchases, adjustments, bills and payments of the newest extract.
 
@@ -47,17 +48,17 @@ def weekly_vendor_report(
     fails at once.
     """
     validate_window(start, end)
-    lines, name = load_latest_extract(spark, extract_folder)
+    lines, name = load_latest_extract(spark, extract_folder, part_folders=part_folders)
     filtered = filter_ledger(lines)
     return WeeklyReport(vendor_totals(filtered, start, end), name, lines, filtered)
 
 
-def export_filtered_ledger(spark: SparkSession, extract_folder: str, out_folder: str) -> DataFrame:
+def export_filtered_ledger(spark: SparkSession, extract_folder: str, out_folder: str, part_folders: bool = False) -> DataFrame:
     """Write the filtered newest extract as comma-separated text and return it read back.
 
     One header line, columns in extract order, values as they are (outer
     spaces kept), amounts as plain decimals, null as an empty field.
     """
-    lines, _ = load_latest_extract(spark, extract_folder)
+    lines, _ = load_latest_extract(spark, extract_folder, part_folders=part_folders)
     write_delimited(filter_ledger(lines), out_folder)
     return read_delimited_strings(spark, out_folder)

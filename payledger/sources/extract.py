@@ -14,6 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payledger.config import NULL_TOKENS
 from payledger.functions.cleansing import null_tokens_to_null
@@ -23,6 +24,8 @@ CARET = "^"
 # Folder entries worth listing when looking for extracts; the exact name
 # pattern is checked afterwards.
 EXTRACT_GLOB = "AP_Analysis_Report_*"
+# Fields past the header's that are read, to notice any that isn't empty.
+_FIELDS_BEYOND = 16
 
 
 def read_extract(
@@ -34,29 +37,41 @@ def read_extract(
     mode: str = "PERMISSIVE",
     null_tokens: Iterable[str] = NULL_TOKENS,
 ) -> DataFrame:
-    """Read one extract (a file, or a folder of part files) into string columns.
+    r"""Read one extract (a file, or a folder of part files) into string columns.
 
     Column names and order come from the header; values keep their outer
     spaces; a whole value equal to a missing-value token becomes null.
-    ``mode="FAILFAST"`` rejects malformed lines instead of padding them.
+    A line with fewer fields than the header is padded with nulls; one with
+    more fails the read, since an unquoted separator in a value moves every
+    later field. ``mode="FAILFAST"`` rejects both. The line end is that of
+    the header line, so ``\\r\\n`` inside a quoted value stays as it is.
     Raises ``ValueError`` when the extract is empty (has no header).
     """
-    df = (
+    header = spark.read.option("lineSep", "\n").text(path).first()
+    reader = (
         spark.read.option("sep", sep)
         .option("header", True)
-        .option("inferSchema", False)
+        .option("lineSep", "\r\n" if header and header[0].endswith("\r") else "\n")
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", mode)
-        .csv(path)
     )
-    if not df.columns:
+    df = reader.csv(path)
+    columns = df.columns
+    if not columns:
         raise ValueError(f"Extract {path} is empty")
+    if mode == "PERMISSIVE":
+        beyond = [f"beyond the header {i}" for i in range(_FIELDS_BEYOND)]
+        strings = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, *beyond]])
+        surplus = F.coalesce(*[F.col(f"`{c}`") for c in beyond])
+        message = F.concat(F.lit(f"{path} has a line with more fields than its header; the first one too many is "), surplus)
+        df = reader.schema(strings).csv(path).where(
+            F.when(surplus.isNull(), True).otherwise(F.raise_error(message).cast("boolean")))
     tokens = list(null_tokens)
-    return df.select(*[null_tokens_to_null(F.col(f"`{c}`"), tokens).alias(c) for c in df.columns])
+    return df.select(*[null_tokens_to_null(F.col(f"`{c}`"), tokens).alias(c) for c in columns])
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
@@ -98,16 +113,17 @@ def read_delimited_strings(spark: SparkSession, path: str, sep: str = ",") -> Da
 
 
 def load_latest_extract(
-    spark: SparkSession, folder: str, *, multi_line: bool = True, mode: str = "PERMISSIVE"
+    spark: SparkSession, folder: str, *, multi_line: bool = True, mode: str = "PERMISSIVE", part_folders: bool = False
 ) -> tuple[DataFrame, str]:
     """Choose the newest extract of a folder by the stamp in its name and read it.
 
     The folder is listed without recursion, and only entries named like an
-    extract are looked at. Raises ``FileNotFoundError`` when no name
+    extract are looked at. ``part_folders`` also admits directories, the form
+    in which Spark writes an extract. Raises ``FileNotFoundError`` when no name
     matches, and ``ValueError`` when a stamp is impossible or the newest
     extract is empty. Returns the lines and the chosen name.
     """
     listing = list_folder(spark, folder, name_glob=EXTRACT_GLOB)
-    path, _, _ = choose_latest(listing, include_dirs=True)
+    path, _, _ = choose_latest(listing, include_dirs=part_folders)
     lines = read_extract(spark, f"{folder.rstrip('/')}/{path}", multi_line=multi_line, mode=mode)
     return lines, path

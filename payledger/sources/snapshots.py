@@ -34,6 +34,13 @@ def stamp(path: Column | str, pattern: str = EXTRACT_NAME_PATTERN) -> Column:
     )
 
 
+def possible_stamp(path: Column | str, pattern: str = EXTRACT_NAME_PATTERN) -> Column:
+    """True for an extract name with a real date and time; any other fails the job."""
+    name = F.col(path) if isinstance(path, str) else path
+    return F.when(stamp(name, pattern).isNotNull(), True).otherwise(
+        F.raise_error(F.concat(F.lit(f"{_STAMP_ERROR}: "), name)).cast("boolean"))
+
+
 def catalog(listing: DataFrame, pattern: str = EXTRACT_NAME_PATTERN, include_dirs: bool = False) -> DataFrame:
     """Qualifying extracts of a listing: ``path``, ``file_name``, ``snapshot_ts``, ``size_bytes``.
 
@@ -41,17 +48,16 @@ def catalog(listing: DataFrame, pattern: str = EXTRACT_NAME_PATTERN, include_dir
     a path with ``/`` lies in a sub-folder and never matches) and it is not a
     directory. ``include_dirs`` also admits directories, the form in which
     Spark writes an extract (a folder of part files). A qualifying name whose
-    stamp is not a real date and time fails the job when results are computed.
+    stamp is not a real date and time fails the job, whatever is asked of the result.
     """
     entries = listing.where(F.col("path").rlike(pattern))
     if not include_dirs:
         entries = entries.where(~F.col("is_dir"))
     ts = stamp("path", pattern)
-    checked = F.when(ts.isNull(), F.raise_error(F.concat(F.lit(f"{_STAMP_ERROR}: "), F.col("path"))))
-    return entries.select(
+    return entries.where(possible_stamp("path", pattern)).select(
         F.col("path"),
         F.col("path").alias("file_name"),
-        checked.otherwise(ts).cast("timestamp_ntz").alias("snapshot_ts"),
+        ts.cast("timestamp_ntz").alias("snapshot_ts"),
         F.col("size_bytes"),
     )
 
@@ -77,10 +83,10 @@ def choose_latest(
         rows = latest(listing, pattern, include_dirs).collect()
     except PySparkException as exc:
         if _STAMP_ERROR in str(exc):
-            raise ValueError("An extract name carries an impossible date or time") from exc
+            raise ValueError(f"Rename or remove the extract whose name holds no real date and time: {exc}") from exc
         raise
     if not rows:
-        raise FileNotFoundError("No AP_Analysis_Report_*.csv files found")
+        raise FileNotFoundError(f"The listing has no extract; names must match {pattern}")
     path, ts, size = rows[0]["path"], rows[0]["snapshot_ts"], rows[0]["size_bytes"]
     if not size:
         raise ValueError(f"Newest extract {path} is empty")
@@ -102,7 +108,9 @@ def list_folder(spark: SparkSession, folder: str, name_glob: str = "*") -> DataF
     works, and file contents are not read. The result is metadata with one
     row per listed file; a folder with no matching entry gives no rows.
     """
-    root = unquote(urlparse(folder).path).rstrip("/")
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    full = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place)
+    root = unquote(full.toUri().getRawPath()).rstrip("/")
     schema = "path string, is_dir boolean, size_bytes bigint, modified_at timestamp"
     try:
         files = (

@@ -40,3 +40,13 @@ def test_previous_is_last_week(spark):
     assert previous_extract(listing, NEW) == OLD
     with pytest.raises(FileNotFoundError):
         previous_extract(listing, "AP_Analysis_Report_20250811_060000.csv")
+
+
+def test_lines_before_the_older_extract_are_not_new(spark):
+    rows = [
+        _line(OLD, "a", "1") | {"Date": "8/1/2025"}, _line(NEW, "a", "1") | {"Date": "8/1/2025"},
+        _line(NEW, "long ago", "1") | {"Date": "7/31/2025"}, _line(NEW, "late", "1") | {"Date": "8/1/2025"},
+        _line(NEW, "unreadable", "1") | {"Date": "soon"},
+    ]
+    got = {r.Num: r.status for r in extract_changes(ledger_rows(spark, rows), OLD, NEW).collect()}
+    assert got == {"long ago": "earlier", "late": "new", "unreadable": "new"}

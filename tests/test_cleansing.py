@@ -180,3 +180,12 @@ def test_amount_matches_shape_rule(spark):
                "5\x01", "\x1f5", "١", "５", "1_000", "Infinity", "NaN", "1d", "1f", " 1", "1 "]
     got = _apply(spark, lambda c: C.parse_amount(c).isNotNull(), samples)
     assert got == [bool(shape.match(s.strip().translate(str.maketrans("(", "-", "$,)")))) for s in samples]
+
+
+def test_huge_exponents(spark):
+    from payledger.functions.cleansing import parse_amount
+
+    values = {"1e-30000000": 0, "1e-700000000": 0, "1e-99999999999": 0, "1e2000000000": None, "0e99999999999": 0,
+              "1.5e3": 1500, "25e-1": 2.5, "1e-6": 1e-6, "1e21": 1e21, "1e22": None, "e5": None, "1e": None}
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", parse_amount("v").alias("a")).collect()
+    assert {r.v: None if r.a is None else float(r.a) for r in rows} == values

@@ -18,7 +18,7 @@ def _plan(df) -> str:
 def test_weekly_report_plan(spark, data_root):
     plan = _plan(ledger.vendor_window_totals(spark, str(data_root / "sf0.001")))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert "PushedFilters: [IsNotNull(source_file), EqualTo(source_file," in plan
+    assert "EqualTo(source_file," in plan.split("PushedFilters: ")[1].splitlines()[0]
     read_schema = [line for line in plan.splitlines() if line.strip().startswith("ReadSchema")]
     assert read_schema and all("Memo" not in s and "Location" not in s and "Num" not in s for s in read_schema)
     assert plan.count("hashpartitioning(") == 1
@@ -29,3 +29,11 @@ def test_control_totals_plan_has_partial_aggregation(spark, data_root):
     plan = _plan(ledger.extract_control_totals(spark, str(data_root / "sf0.001")))
     assert "EvalPython" not in plan
     assert plan.count("partial_") >= 2
+
+
+def test_merchandise_type_is_tested_by_the_scan(spark, data_root):
+    from payledger.plans import ledger
+
+    for job in (ledger.merch_type_filter, ledger.ledger_filter, ledger.vendor_window_totals):
+        pushed = _plan(job(spark, str(data_root / "sf0.001"))).split("PushedFilters: ")[1].splitlines()[0]
+        assert "EqualTo(merchType,Merch)" in pushed, job.__name__

@@ -144,13 +144,15 @@ def test_spark_written_extracts(spark, tmp_folder):
         ", ".join(f"{c} string" for c in HEADER.split("^")),
     )
     write_extract(lines.repartition(3), str(tmp_folder / "AP_Analysis_Report_20250825_060000.csv"))
-    got, name = load_latest_extract(spark, str(tmp_folder))
+    with pytest.raises(FileNotFoundError):
+        load_latest_extract(spark, str(tmp_folder))
+    got, name = load_latest_extract(spark, str(tmp_folder), part_folders=True)
     assert name == "AP_Analysis_Report_20250825_060000.csv"
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in lines.collect()]
     # An empty Spark-written extract that is newest must fail, not fall back.
     spark.createDataFrame([], "v string").write.text(str(tmp_folder / "AP_Analysis_Report_20250901_000000.csv"))
     with pytest.raises(ValueError, match="empty"):
-        load_latest_extract(spark, str(tmp_folder))
+        load_latest_extract(spark, str(tmp_folder), part_folders=True)
 
 
 def test_listing_by_name(spark, extract_folder):
@@ -160,9 +162,11 @@ def test_listing_by_name(spark, extract_folder):
     assert list_folder(spark, str(extract_folder), "nothing_*").count() == 0
 
 
-def test_failfast_rejects_malformed_lines(spark, tmp_folder):
+def test_surplus_fields_are_never_cut(spark, tmp_folder):
     path = _write(tmp_folder, "AP_Analysis_Report_20250825_060000.csv", ["Bill^8/20/2025^x^Acme^m^21110^1^Merch^Home Services^S^extra"])
-    assert read_extract(spark, str(path)).count() == 1
+    for use in (lambda df: df.collect(), lambda df: df.count()):
+        with pytest.raises(Exception, match="more fields than its header"):
+            use(read_extract(spark, str(path)))
     with pytest.raises(Exception):
         read_extract(spark, str(path), mode="FAILFAST").collect()
 
@@ -170,3 +174,25 @@ def test_failfast_rejects_malformed_lines(spark, tmp_folder):
 def test_report_checks_window_before_listing(spark, tmp_folder):
     with pytest.raises(ValueError):
         weekly_vendor_report(spark, str(tmp_folder / "missing"), "2025-08-24", "2025-08-18")
+
+
+def test_crlf_extract_keeps_line_breaks_in_values(spark, tmp_folder):
+    path = tmp_folder / "AP_Analysis_Report_20250825_060000.csv"
+    path.write_bytes(b'a^b\r\n1^"x\r\ny"\r\n2\r\n')
+    assert sorted(map(tuple, read_extract(spark, str(path)).collect())) == [("1", "x\r\ny"), ("2", None)]
+
+
+def test_relative_folder(spark, extract_folder, monkeypatch):
+    import os
+
+    here = os.path.relpath(extract_folder, spark._jvm.java.lang.System.getProperty("user.dir"))
+    assert load_latest_extract(spark, here)[1] == "AP_Analysis_Report_20250825_060000.csv"
+
+
+def test_impossible_stamp_fails_whatever_is_asked(spark):
+    listing = spark.createDataFrame(
+        [("AP_Analysis_Report_20250230_060000.csv", False, 10, datetime.datetime(2025, 8, 20))],
+        "path string, is_dir boolean, size_bytes bigint, modified_at timestamp")
+    for use in (lambda df: df.count(), lambda df: df.select("path").collect()):
+        with pytest.raises(Exception, match="impossible extract stamp"):
+            use(catalog(listing))
