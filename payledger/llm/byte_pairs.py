@@ -35,7 +35,7 @@ from payledger.llm.words import chunks, hash_strings, span_hasher
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct merged pieces whose ids a worker remembers before it starts anew.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 150_000
 
 _OTHER, _LETTER, _NUMBER, _SPACE, _END = range(5)
 

@@ -91,7 +91,7 @@ def _pack(window: int, length: int, before: int | None, buckets: int) -> Callabl
         for batch in batches:
             keys, texts = batch.column("key").to_numpy(), batch.column("text").to_pylist()
             marks = [_unpack(x) for x in batch.column("marks").to_pylist()] if before else []
-            for begin, end in chunks(texts, 1 << 22):
+            for begin, end in chunks(texts, 1 << 21):
                 words = split_words(texts[begin:end])
                 places, hashes, routes = _chosen(words, window, length, before, marks[begin:end])
                 owner = np.searchsorted(words.first, places, side="right") - 1

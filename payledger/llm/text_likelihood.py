@@ -52,7 +52,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct words of some texts with their count by class; words of texts not learned from count 0."""
     for batch in batches:
         texts, classes, learned = batch.column(0).to_pylist(), batch.column(1).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
-        for begin, end in chunks(texts, 1 << 22):
+        for begin, end in chunks(texts, 1 << 21):
             words = split_words(texts[begin:end])
             sizes = np.diff(words.first)
             kinds = np.repeat(classes[begin:end], sizes)

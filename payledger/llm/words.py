@@ -8,13 +8,12 @@ operations a chunk and no Python call a word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
 #: Bytes of text handled at once; one longer text makes a chunk of its own.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 _BYTE_KEYS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64)
 _LOWER_KEYS = _BYTE_KEYS.copy()
@@ -57,15 +56,19 @@ def split_words(texts: list[str | None]) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, begins))
 
 
-@lru_cache(maxsize=8)
+_kept_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse modulo 2**64."""
-    both = []
-    for factor in (base, pow(base, -1, 1 << 64)):
-        steps = np.full(count, factor, dtype=np.uint64)
-        steps[0] = 1
-        both.append(np.multiply.accumulate(steps))
-    return both[0], both[1]
+    """At least ``count`` powers of an odd number and of its inverse modulo 2**64; the longest are kept."""
+    if base not in _kept_powers or len(_kept_powers[base][0]) < count:
+        both = []
+        for factor in (base, pow(base, -1, 1 << 64)):
+            steps = np.full(count, factor, dtype=np.uint64)
+            steps[0] = 1
+            both.append(np.multiply.accumulate(steps, out=steps))
+        _kept_powers[base] = both[0], both[1]
+    return _kept_powers[base]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
