@@ -14,8 +14,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From links (``a``, ``b``) to ``node`` and ``component``, the smallest node it is joined with.
 
     In each round every node joins the neighbour, or itself, that comes first
-    in a random order, and links between joined nodes vanish. The number of
-    links falls by a constant factor a round, so a few rounds do. Nothing but
+    in some order, and links between joined nodes vanish. Two rounds in three
+    go by the nodes' own order, which ends any star of links at once; the third
+    goes by a random order, so that the links of any other graph, long chains
+    too, fall by a constant factor and a few rounds do. Nothing but
     a count of links reaches the driver. A node linked only with itself is a
     component; nodes in no link are absent.
     """
@@ -26,10 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     for round_ in range(1 << 30):
         if left.isEmpty():
             break
-        first = F.min(F.struct(F.xxhash64("b", F.lit(round_)).alias("order"), F.col("b")))
+        order = {end: F.xxhash64(end, F.lit(round_)) if round_ % 3 == 2 else F.col(end) for end in ("a", "b")}
+        first = F.min(F.struct(order["b"].alias("order"), F.col("b")))
         joins = written(
             left.union(left.select("b", "a")).groupBy("a").agg(first.alias("first"))
-            .select(F.col("a").alias("old"), F.when(F.col("first.order") < F.xxhash64("a", F.lit(round_)), F.col("first.b")).otherwise(F.col("a")).alias("new")),
+            .select(F.col("a").alias("old"), F.when(F.col("first.order") < order["a"], F.col("first.b")).otherwise(F.col("a")).alias("new")),
             "joined-nodes")
         labels = written(
             labels.join(joins, F.col("label") == F.col("old"), "left").select("node", F.coalesce("new", "label").alias("label")),
