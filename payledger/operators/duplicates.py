@@ -7,12 +7,14 @@ run to kilobytes), so the search runs in two phases:
 1. each line is reduced to a 64-bit hash of all its columns and only the
    hashes are aggregated (a partial then final count); hashes seen more than
    once are the candidates;
-2. lines whose hash is a candidate are kept with a semi-join (the candidate
-   set is broadcast after a size check) and grouped by their full content,
-   so hash collisions cannot produce a false duplicate.
-
-Only candidate lines, a small share, are shuffled in full. A line repeated
-very many times is collapsed map-side in both phases.
+2. lines whose hash is a candidate are kept with a broadcast semi-join and
+   grouped by their full content, so hash collisions cannot produce a false
+   duplicate.
+
+Only candidate lines, a small share, are then shuffled in full. With more
+candidates than may be broadcast, a semi-join would shuffle every line in full
+anyway, so all lines are grouped directly: one more scan and one shuffle. A
+line repeated very many times is collapsed map-side in each phase.
 """
 
 from __future__ import annotations
@@ -40,8 +42,10 @@ def duplicate_lines(
     candidates = repeated.count()
     if candidates == 0:
         return hashed.where(F.lit(False)).select(*cols, F.lit(0).cast("bigint").alias("occurrences"))
-    side = F.broadcast(repeated) if candidates <= broadcast_rows else repeated
-    matched = hashed.join(side, "line_hash", "left_semi")
+    if candidates <= broadcast_rows:
+        matched = hashed.join(F.broadcast(repeated), "line_hash", "left_semi")
+    else:
+        matched = df
     return (
         matched.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("occurrences"))

@@ -34,8 +34,15 @@ def test_matches_brute_force(spark):
     assert sorted(r.occurrences for r in got.collect()) == [2, 3]
 
 
-def test_shuffle_join_path_and_no_duplicates(spark):
+def test_many_candidates_take_one_shuffle(spark, capsys):
     df = ledger_rows(spark, ROWS)
-    assert as_multiset(duplicate_lines(df, broadcast_rows=0).collect()) == as_multiset(_brute_force(df).collect())
+    got = duplicate_lines(df, broadcast_rows=0)
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("hashpartitioning(") == 1
+    assert as_multiset(got.collect()) == as_multiset(_brute_force(df).collect())
+
+
+def test_no_duplicates(spark):
     unique = ledger_rows(spark, ROWS[3:4] + ROWS[6:8])
     assert duplicate_lines(unique).count() == 0
