@@ -1,16 +1,16 @@
-"""Unigram language model over subword pieces, summed over all segmentations.
+"""Unigram language models over subword pieces, summed over all segmentations.
 
 The pieces come from an existing vocabulary. Its scores weight the first
-segmentations; expectation-maximisation over the corpus's word counts then
+segmentations; expectation-maximisation over the corpus's distinct words then
 gives each piece its probability. The probability of a word is the sum over
 every way to cut it into pieces, found by a forward recursion in log space.
-Many words are handled at once: one array operation serves a position of all
-words of the same length.
+Many words are handled at once, under several models: the pieces within all
+words are looked up once, and one array operation serves a position of all words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import sentencepiece
@@ -46,8 +46,20 @@ def read_pieces(model_file: str) -> tuple[list[bytes], np.ndarray]:
     return pieces, 1.0 / (order + 10.0)
 
 
+class _Lattice(NamedTuple):
+    """Pieces within stretches of words. A stretch of n bytes has n + 1 nodes, one before each byte and one at its end."""
+
+    owner: np.ndarray  # word of each stretch
+    begins: np.ndarray  # first node of each stretch
+    ends: np.ndarray  # last node of each stretch
+    source: np.ndarray  # node before each piece
+    target: np.ndarray  # node after it
+    piece: np.ndarray
+    stretch: np.ndarray  # that holds the piece
+
+
 class PieceLattice:
-    """Log probabilities of words under given piece weights."""
+    """Log probabilities of words under one or more sets of piece weights, a row of ``weights`` each."""
 
     def __init__(self, pieces: list[bytes], weights: np.ndarray) -> None:
         hashes = hash_strings(pieces)
@@ -57,79 +69,72 @@ class PieceLattice:
         self._hash_at[numbers], self._piece_at[numbers] = hashes, np.arange(len(pieces))
         self._seen = np.zeros(1 << 20, dtype=bool)
         self._seen[hashes >> np.uint64(44)] = True
-        self.weights = weights
-        self._log = np.log(weights / weights.sum())
+        self._log = np.log(weights / weights.sum(axis=1, keepdims=True)).T.copy()
         self._lengths = sorted({len(p) for p in pieces})
 
-    def _groups(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """For the words of each length: their places and the piece (or -1) from each byte on, by piece length."""
-        data = b"".join(words)
-        sizes = np.array([len(w) for w in words], dtype=np.int64)
-        begins = np.cumsum(sizes) - sizes
-        spans = np.full((len(data), self._lengths[-1] + 1), -1, dtype=np.int32)
-        hasher = span_hasher(data)
+    def _cut(self, words: list[bytes]) -> _Lattice:
+        stretches, owner = [], []
+        for i, word in enumerate(words):
+            for begin in range(0, len(word), MAX_STRETCH):
+                stretches.append(word[begin : begin + MAX_STRETCH])
+                owner.append(i)
+        data = b"".join(stretches)
+        sizes = np.array([len(s) for s in stretches], dtype=np.int64)
+        ends = np.cumsum(sizes)
+        stretch_at = np.repeat(np.arange(len(stretches)), sizes)
+        room = ends[stretch_at] - np.arange(len(data))
+        hasher, starts_of, targets, pieces = span_hasher(data), [], [], []
         for length in self._lengths:
-            starts = np.arange(max(0, len(data) - length + 1))
+            starts = np.flatnonzero(room >= length)
             hashes = hasher(starts, starts + length)
             likely = self._seen[hashes >> np.uint64(44)]
             starts, hashes = starts[likely], hashes[likely]
             numbers = self._find.numbers(hashes)
             known = (numbers >= 0) & (self._hash_at[numbers] == hashes)
-            spans[starts[known], length] = self._piece_at[numbers[known]]
-        for size in np.unique(sizes):
-            places = np.flatnonzero(sizes == size)
-            yield places, spans[begins[places][:, None] + np.arange(size)], int(size)
-
-    def _steps(self, size: int) -> Iterator[tuple[int, int]]:
-        """Start and length of each span within a word, by end."""
-        for end in range(1, size + 1):
-            for length in self._lengths:
-                if length <= end:
-                    yield end - length, length
-
-    def _forward(self, spans: np.ndarray, size: int) -> np.ndarray:
-        reach = np.full((size + 1, len(spans)), -np.inf)
-        reach[0] = 0.0
-        for start, length in self._steps(size):
-            rows = np.flatnonzero(spans[:, start, length] >= 0)
-            onward = reach[start, rows] + self._log[spans[rows, start, length]]
-            reach[start + length, rows] = np.logaddexp(reach[start + length, rows], onward)
+            starts = starts[known]
+            starts_of.append(starts)
+            targets.append(starts + length)
+            pieces.append(self._piece_at[numbers[known]])
+        start = np.concatenate(starts_of)
+        stretch = stretch_at[start]
+        order = np.arange(len(stretches))
+        return _Lattice(
+            np.array(owner, dtype=np.int64), ends - sizes + order, ends + order,
+            start + stretch, np.concatenate(targets) + stretch, np.concatenate(pieces), stretch)
+
+    @staticmethod
+    def _sum_paths(source: np.ndarray, target: np.ndarray, depth: np.ndarray, logs: np.ndarray, nodes: int) -> np.ndarray:
+        """Log of the summed weights of all paths to each node; ``depth`` is that of the target, 1 or more."""
+        reach = np.zeros((nodes, logs.shape[1]))
+        order = np.lexsort((target, depth))
+        source, target, logs = source[order], target[order], logs[order]
+        edges = np.searchsorted(depth[order], np.arange(1, MAX_STRETCH + 2))
+        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+            if a == b:
+                break
+            groups = np.flatnonzero(np.diff(target[a:b], prepend=-1))
+            reach[target[a:b][groups]] = np.logaddexp.reduceat(reach[source[a:b]] + logs[a:b], groups, axis=0)
         return reach
 
     def log_probabilities(self, words: list[bytes]) -> np.ndarray:
-        """Natural logarithm of each word's probability, over all its segmentations."""
-        found = np.zeros(len(words))
-        stretches, owner = [], []
-        for i, word in enumerate(words):
-            for begin in range(0, len(word), MAX_STRETCH):
-                stretches.append(word[begin : begin + MAX_STRETCH])
-                owner.append(i)
-        if stretches:
-            owners = np.array(owner)
-            for places, spans, size in self._groups(stretches):
-                np.add.at(found, owners[places], self._forward(spans, size)[size])
+        """Natural logarithm of each word's probability over all its segmentations: a row a word, a column a model."""
+        found = np.zeros((len(words), self._log.shape[1]))
+        if any(words):
+            cut = self._cut(words)
+            depth = cut.target - cut.begins[cut.stretch]
+            reach = self._sum_paths(cut.source, cut.target, depth, self._log[cut.piece], int(cut.ends[-1]) + 1)
+            np.add.at(found, cut.owner, reach[cut.ends])
         return found
 
-    def expected_counts(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in words that occur ``counts`` times."""
-        expected = np.zeros(len(self._log))
-        stretches, weights = [], []
-        for word, count in zip(words, counts.tolist(), strict=True):
-            for begin in range(0, len(word), MAX_STRETCH):
-                stretches.append(word[begin : begin + MAX_STRETCH])
-                weights.append(count)
-        if not stretches:
-            return expected
-        times = np.array(weights, dtype=np.float64)
-        for places, spans, size in self._groups(stretches):
-            reach = self._forward(spans, size)
-            rest = np.full((size + 1, len(spans)), -np.inf)
-            rest[size] = 0.0
-            for start, length in reversed(list(self._steps(size))):
-                rows = np.flatnonzero(spans[:, start, length] >= 0)
-                piece = spans[rows, start, length]
-                onward = self._log[piece] + rest[start + length, rows]
-                share = np.exp(reach[start, rows] + onward - reach[size, rows]) * times[places[rows]]
-                np.add.at(expected, piece, share)
-                rest[start, rows] = np.logaddexp(rest[start, rows], onward)
-        return expected
+    def expected_counts(self, words: list[bytes], models: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in the words, each cut by the model of that number: a row a model."""
+        pieces, kinds = self._log.shape
+        if not any(words):
+            return np.zeros((kinds, pieces))
+        cut = self._cut(words)
+        model = models[cut.owner[cut.stretch]]
+        logs, nodes = self._log[cut.piece, model][:, None], int(cut.ends[-1]) + 1
+        reach = self._sum_paths(cut.source, cut.target, cut.target - cut.begins[cut.stretch], logs, nodes)
+        rest = self._sum_paths(cut.target, cut.source, cut.ends[cut.stretch] - cut.source, logs, nodes)
+        share = np.exp(reach[cut.source] + logs + rest[cut.target] - reach[cut.ends][cut.stretch])[:, 0]
+        return np.bincount(model * pieces + cut.piece, share, kinds * pieces).reshape(kinds, pieces)

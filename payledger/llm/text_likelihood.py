@@ -64,26 +64,25 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["word", "class", "n"])
 
 
-def _fit_pieces(words: DataFrame, pieces: list[bytes], weights: np.ndarray, classes: int) -> list[np.ndarray]:
-    """Piece weights of each class, from its distinct words."""
-    fitted = [weights] * classes
+def _fit_pieces(words: DataFrame, pieces: list[bytes], weights: np.ndarray, classes: int) -> np.ndarray:
+    """Piece weights of each class, a row each, from its distinct words."""
+    fitted = np.tile(weights, (classes, 1))
     for _ in range(ROUNDS):
         shared = words.sparkSession.sparkContext.broadcast((pieces, fitted))
 
         def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            models = [PieceLattice(shared.value[0], w) for w in shared.value[1]]
-            sums = np.zeros((classes, len(models[0].weights)))
+            lattice = PieceLattice(*shared.value)
+            sums = np.zeros(shared.value[1].shape)
             for batch in batches:
-                for k, model in enumerate(models):
-                    met = batch["word"][batch[f"n{k}"] > 0]
-                    sums[k] += model.expected_counts([b" " + bytes(w) for w in met], np.ones(len(met)))
+                rows, kinds = np.nonzero(batch[[f"n{k}" for k in range(classes)]].to_numpy() > 0)
+                strings = [b" " + bytes(w) for w in batch["word"]]
+                sums += lattice.expected_counts([strings[i] for i in rows.tolist()], kinds)
             kinds, numbers = np.nonzero(sums)
             yield pd.DataFrame({"class": kinds, "piece": numbers, "n": sums[kinds, numbers]})
 
         expected = words.mapInPandas(expect, "class int, piece int, n double").groupBy("class", "piece").agg(F.sum("n").alias("n")).toPandas()
-        fitted = [np.full(len(pieces), SMOOTHING) for _ in range(classes)]
-        for k, part in expected.groupby("class"):
-            fitted[k][part["piece"].to_numpy()] += part["n"].to_numpy()
+        fitted = np.full((classes, len(pieces)), SMOOTHING)
+        fitted[expected["class"].to_numpy(), expected["piece"].to_numpy()] += expected["n"].to_numpy()
         shared.unpersist()
     return fitted
 
@@ -120,18 +119,16 @@ def score_texts(
     aside = np.where(sizes > 0, DISCOUNT * distinct / np.maximum(sizes, 1), 1.0)
 
     def add_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattices = [PieceLattice(models.value[0], w) for w in models.value[1]]
+        lattice = PieceLattice(*models.value)
         for batch in batches:
             known = batch[[f"n{k}" for k in range(classes)]].to_numpy(dtype=np.float64)
-            strings = [b" " + bytes(w) for w in batch["word"]]
             terms = np.empty((len(batch), _FIXED + classes))
             terms[:, 0] = np.log10(known.sum(axis=1) + 1) - base_total
             terms[:, 1] = known.sum(axis=1) > 0
-            for k, lattice in enumerate(lattices):
-                spelled = lattice.log_probabilities(strings) + np.log(max(aside[k], 1e-12))
-                with np.errstate(divide="ignore"):
-                    seen = np.log(np.maximum(known[:, k] - DISCOUNT, 0) / max(sizes[k], 1))
-                terms[:, _FIXED + k] = np.logaddexp(seen, spelled) / np.log(10)
+            spelled = lattice.log_probabilities([b" " + bytes(w) for w in batch["word"]]) + np.log(np.maximum(aside, 1e-12))
+            with np.errstate(divide="ignore"):
+                seen = np.log(np.maximum(known - DISCOUNT, 0) / np.maximum(sizes, 1))
+            terms[:, _FIXED:] = np.logaddexp(seen, spelled) / np.log(10)
             yield pd.DataFrame({"word": batch["word"], "total": known.sum(axis=1).astype(np.int64), "terms": list(terms)})
 
     terms = written(words.mapInPandas(add_terms, "word binary, total long, terms array<double>"), "word-terms")

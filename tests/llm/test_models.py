@@ -69,15 +69,26 @@ def test_page_text():
 
 def test_lattice_sums_over_all_segmentations():
     pieces = [bytes([b]) for b in range(256)] + [b" a", b"ab", b"b ", b" ab", b"bab"]
-    weights = np.random.default_rng(2).random(len(pieces)) + 0.01
-    share = dict(zip(pieces, weights / weights.sum(), strict=True))
-
-    def total(word: bytes) -> float:
-        return 1.0 if not word else sum(p * total(word[len(k) :]) for k, p in share.items() if word.startswith(k))
-
-    words = [b" ab", b" abab", b" babab", b" x", b" abbabab"]
-    found = lattice.PieceLattice(pieces, weights).log_probabilities(words)
-    assert np.allclose(found, [math.log(total(w)) for w in words])
+    weights = np.random.default_rng(2).random((2, len(pieces))) + 0.01
+    shares = [dict(zip(pieces, w / w.sum(), strict=True)) for w in weights]
+
+    def cuts(word: bytes, share: dict[bytes, float]) -> list[tuple[float, list[bytes]]]:
+        if not word:
+            return [(1.0, [])]
+        return [(p * q, [k, *rest]) for k, p in share.items() if word.startswith(k) for q, rest in cuts(word[len(k) :], share)]
+
+    words = [b" ab", b" abab", b"", b" babab", b" x", b" abbabab"]
+    model = lattice.PieceLattice(pieces, weights)
+    totals = [[sum(p for p, _ in cuts(w, share)) for share in shares] for w in words]
+    assert np.allclose(model.log_probabilities(words), np.log(totals))
+    kinds = np.array([0, 1, 1, 0, 1, 1])
+    expected = np.zeros((2, len(pieces)))
+    for word, kind, total in zip(words, kinds, totals, strict=True):
+        for p, parts in cuts(word, shares[kind]):
+            for part in parts:
+                expected[kind, pieces.index(part)] += p / total[kind]
+    assert np.allclose(model.expected_counts(words, kinds), expected)
+    assert np.allclose(model.log_probabilities([b"a" * 300]), 2 * model.log_probabilities([b"a" * 128]) + model.log_probabilities([b"a" * 44]))
 
 
 def test_likelihood_counts_and_base(spark, vocabulary):
