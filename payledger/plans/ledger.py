@@ -83,8 +83,8 @@ def type_alias_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("Type", canonical_type("Type").alias("type_canonical"))
 
 
-def ledger_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classified newest extract, written as a table and read back.
+def ledger_cleanse(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The classified newest extract, written as a table (at ``out`` if given) and read back.
 
     One row per line: vendor, parsed date, amount, account code, canonical
     type, class and whether the weekly filter keeps it, beside the raw text.
@@ -104,7 +104,7 @@ def ledger_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
         "Name", "Date", "Amount", "Account", "Type", "merchType", "Category", "posting_date",
         "amount_value", "account_code", "type_canonical", "line_class", "passes_filter",
     )
-    return keep_table(classified, "classified_ledger")
+    return keep_table(classified, "classified_ledger", out)
 
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,14 +202,15 @@ def vendor_class_control_totals(spark: SparkSession, data_dir: str, start=START,
     return summary.vendor_class_control_totals(newest_extract_lines(spark, data_dir), start, end)
 
 
-def rejected_line_audit(spark: SparkSession, data_dir: str, start=START, end=END) -> DataFrame:
+def rejected_line_audit(spark: SparkSession, data_dir: str, start=START, end=END, out: str | None = None) -> DataFrame:
     """Lines of the newest extract the weekly report leaves out, with the first reason.
 
-    Written to a quarantine table in the shared folder and read back.
+    Written to a quarantine table, at ``out`` or else in the shared folder,
+    and read back.
     """
     lines = newest_extract_lines(spark, data_dir)
     rejected = audit.rejected_lines(lines, start, end).drop("source_file")
-    return keep_table(rejected, "rejected_lines")
+    return keep_table(rejected, "rejected_lines", out)
 
 
 def extract_control_totals(spark: SparkSession, data_dir: str, start=START, end=END) -> DataFrame:

@@ -36,13 +36,15 @@ def newest_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_lines(spark, data_dir).where(F.col("source_file") == name)
 
 
-def keep_table(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared folder and return it read back.
+def keep_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return it read back.
 
-    The written table is the job's result and also ends the lineage, so
-    later reads neither recompute the plan nor depend on lost executors.
+    Without a path the table goes to a new folder, begun with ``name``, in the
+    shared folder. A path that exists is never overwritten. The written table
+    is the job's result and also ends the lineage, so later reads neither
+    recompute the plan nor depend on lost executors.
     """
     spark = df.sparkSession
-    path = fresh_path(spark, name)
+    path = path or fresh_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

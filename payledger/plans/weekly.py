@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payledger.operators import calendar
 from payledger.operators import weekly as sheet_ops
-from payledger.plans.tables import table
+from payledger.plans.tables import keep_table, table
 
 
 def week_label_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +33,19 @@ def weekly_report_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_ops.weekly_long(table(spark, data_dir, "payable_weekly"))
 
 
-def weekly_roll_forward_year(spark: SparkSession, data_dir: str, is_53_week: bool = False) -> DataFrame:
-    """The columns added when the sheet is rolled forward to the end of the fiscal year."""
-    return sheet_ops.roll_forward_steps(table(spark, data_dir, "payable_weekly"), is_53_week)
+def weekly_roll_forward_year(
+    spark: SparkSession, data_dir: str, is_53_week: bool = False, sheet_out: str | None = None
+) -> DataFrame:
+    """The columns added when the sheet is rolled forward to the end of the fiscal year.
+
+    The rolled sheet is written as a table at ``sheet_out``, if given. Columns
+    are only ever appended, so its columns up to a step's label are the sheet
+    after that step.
+    """
+    sheet = table(spark, data_dir, "payable_weekly")
+    if sheet_out:
+        keep_table(sheet_ops.roll_forward_year(sheet, is_53_week).sheet, "rolled_sheet", sheet_out)
+    return sheet_ops.roll_forward_steps(sheet, is_53_week)
 
 
 def fiscal_week_labels(spark: SparkSession, data_dir: str) -> DataFrame:
