@@ -122,22 +122,19 @@ def score_texts(
         lattice = PieceLattice(*models.value)
         for batch in batches:
             known = batch[[f"n{k}" for k in range(classes)]].to_numpy(dtype=np.float64)
-            terms = np.empty((len(batch), _FIXED + classes))
-            terms[:, 0] = np.log10(known.sum(axis=1) + 1) - base_total
-            terms[:, 1] = known.sum(axis=1) > 0
             spelled = lattice.log_probabilities([b" " + bytes(w) for w in batch["word"]]) + np.log(np.maximum(aside, 1e-12))
             with np.errstate(divide="ignore"):
                 seen = np.log(np.maximum(known - DISCOUNT, 0) / np.maximum(sizes, 1))
-            terms[:, _FIXED:] = np.logaddexp(seen, spelled) / np.log(10)
+            terms = (np.logaddexp(seen, spelled) / np.log(10)).astype(np.float32)
             yield pd.DataFrame({"word": batch["word"], "total": known.sum(axis=1).astype(np.int64), "terms": list(terms)})
 
-    terms = written(words.mapInPandas(add_terms, "word binary, total long, terms array<double>"), "word-terms")
-    frequent = terms.orderBy(F.desc("total"), "word").limit(FREQUENT).select("word", "terms").toPandas()
+    terms = written(words.mapInPandas(add_terms, "word binary, total long, terms array<float>"), "word-terms")
+    frequent = terms.orderBy(F.desc("total"), "word").limit(FREQUENT).toPandas()
     with np.errstate(divide="ignore"):
         end_terms = np.concatenate((
             [np.log10(ends.sum() + 1) - base_total, float(ends.sum() > 0)], np.log10(np.maximum(ends, 0.5) / np.maximum(sizes, 1))))
         shares = np.log10((ends + 1) / (ends + 1).sum())
-    scored = _sum_terms(documents, terms, frequent, end_terms, id_col, text_col)
+    scored = _sum_terms(documents, terms, frequent, base_total, end_terms, id_col, text_col)
     by_class = [F.lit(float(shares[k])) + F.col("terms")[_FIXED + k] for k in range(classes)]
     best = F.greatest(*by_class, F.lit(float("-inf")))
     return scored.select(
@@ -147,12 +144,18 @@ def score_texts(
 
 
 def _sum_terms(
-    documents: DataFrame, terms: DataFrame, frequent: pd.DataFrame, end_terms: np.ndarray, id_col: str, text_col: str,
+    documents: DataFrame, terms: DataFrame, frequent: pd.DataFrame, base_total: float, end_terms: np.ndarray, id_col: str, text_col: str,
 ) -> DataFrame:
-    """The documents in ``row`` with n_tokens and the sum of their words' terms."""
+    """The documents in ``row`` with n_tokens and the sums over their words: base score, known words, score by class.
+
+    The first two follow from a word's count, so only the others are stored and shuffled.
+    """
     width = len(end_terms)
     known_words = [bytes(w) for w in frequent["word"]]
-    shared = documents.sparkSession.sparkContext.broadcast((known_words, np.array(frequent["terms"].tolist()).reshape(-1, width)))
+    total = frequent["total"].to_numpy(dtype=np.float64)
+    by_class = np.array(frequent["terms"].tolist(), dtype=np.float64).reshape(-1, width - _FIXED)
+    known_terms = np.column_stack((np.log10(total + 1) - base_total, total > 0, by_class))
+    shared = documents.sparkSession.sparkContext.broadcast((known_words, known_terms))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums over the frequent words of each text, and its other words with their counts."""
@@ -189,9 +192,12 @@ def _sum_terms(
         documents.select(key.alias("key"), F.col(text_col).alias("text"))
         .mapInArrow(split, "key long, n_tokens long, sums array<double>, others array<struct<word: binary, times: int>>"),
         "text-terms").dropDuplicates(["key"])
+    of_word = [
+        F.log10(F.col("total") + 1) - F.lit(float(base_total)), (F.col("total") > 0).cast("double"),
+        *[F.col("terms")[k].cast("double") for k in range(width - _FIXED)]]
     rest = (
         parts.select("key", F.explode("others").alias("other")).select("key", "other.*").join(terms, "word")
-        .groupBy("key").agg(F.array(*[F.sum(F.col("terms")[i] * F.col("times")) for i in range(width)]).alias("rest"))
+        .groupBy("key").agg(F.array(*[F.sum(x * F.col("times")) for x in of_word]).alias("rest"))
     )
     full = F.when(F.col("rest").isNull(), F.col("sums")).otherwise(F.zip_with("sums", "rest", lambda a, b: a + b))
     sums = parts.select("key", "n_tokens", "sums").join(rest, "key", "left").select("key", "n_tokens", full.alias("terms"))

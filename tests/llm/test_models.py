@@ -14,7 +14,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from payledger.llm import byte_pairs, lattice
+from payledger.llm import byte_pairs, lattice, text_likelihood
 from payledger.llm.language import fit_language_model, identify_languages
 from payledger.llm.page_text import main_text
 from payledger.llm.text_likelihood import score_texts
@@ -91,7 +91,7 @@ def test_lattice_sums_over_all_segmentations():
     assert np.allclose(model.log_probabilities([b"a" * 300]), 2 * model.log_probabilities([b"a" * 128]) + model.log_probabilities([b"a" * 44]))
 
 
-def test_likelihood_counts_and_base(spark, vocabulary):
+def test_likelihood_counts_and_base(spark, vocabulary, monkeypatch):
     pieces, weights = lattice.read_pieces(os.path.join(vocabulary, "piece_bpe_32k.model"))
     texts = ["The cat  and the dog", "the DOG\tsat", None, "", "a cat sat", "Über the " + "x" * 3000, "unseen words here", "the cat"]
     rows = spark.createDataFrame([(i, t, "en" if i % 3 else None, i < 6) for i, t in enumerate(texts)], "doc_id long, text string, lang string, learn boolean")
@@ -107,3 +107,9 @@ def test_likelihood_counts_and_base(spark, vocabulary):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and math.isfinite(r.score) and r.score < 0
     assert score_texts(rows.where(F.lit(False)), "learn", pieces, weights).count() == 0
+    monkeypatch.setattr(text_likelihood, "FREQUENT", 3)
+    joined = {r.row.doc_id: r for r in score_texts(rows, "learn", pieces, weights).collect()}
+    for r in out:
+        other = joined[r.row.doc_id]
+        assert (other.n_tokens, other.n_known) == (r.n_tokens, r.n_known)
+        assert math.isclose(other.base_score, r.base_score, rel_tol=1e-9) and math.isclose(other.score, r.score, rel_tol=1e-6)
