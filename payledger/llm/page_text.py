@@ -3,11 +3,16 @@
 Every block of text lies at the end of a path of tags, with their classes, from the root. For each
 path, and for the element that holds it, the length and the punctuation of
 their text outside links are divided by the number of blocks. Along the page
-these ratios are smoothed, then fused to one score a path. Paths that reach
-``MIN_SHARE`` of the best score are the main text; menus and other scattered
-short texts stay below it. Elements that declare what they are (``nav``,
+these ratios are smoothed, then fused to one score a path. The paths that reach
+``MIN_SHARE`` of the best score show which element holds the main text, and
+all blocks within it are kept, however short or long: lists, tables, code and
+quotations too. Elements that declare what they are (``nav``,
 ``class="comments"``) are left out from the start.
 
+Where only a wide element holds all of the text, parts of it that consist of links
+and stand before or after the text are menus. An ``h1`` before an element
+without a heading is its title.
+
 Defined cases: a null or empty page, or one without text, gives an empty text.
 Open and wrongly nested tags are closed as browsers do. Rows repeated in full
 give the same text.
@@ -18,6 +23,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -51,21 +57,45 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？¿¡]")
 _INSIDE = re.compile(r"/(article|main)\b")
 #: A heading counts as the element that it heads.
 _HEADING = re.compile(r"/h[1-6]( [^/]*)?$")
+#: Parts of a text, never all of it: their scores aren't the measure for paragraphs.
+_PARTS = frozenset("blockquote dd details dl dt figcaption figure li ol pre table tbody tfoot thead tr ul".split())
+_PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 hr p summary".split())
+_PAGE = frozenset({"", "html", "body"})
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-#: Share of the best path's score that the main text's paths reach.
+#: Share of the best path's score from which a path shows where the main text is.
 MIN_SHARE = 0.12
+#: Characters and punctuation marks of one block that count for its score.
+MOST_TEXT, MOST_MARKS = 600, 10
+#: Share of linked text from which a part of the page is a menu.
+MENU_SHARE = 0.8
 #: How much more a path inside an ``article`` or ``main`` element counts.
 INSIDE_MAIN = 4.0
 
 
+class _Element(NamedTuple):
+    tag: str
+    left_out: bool
+    path: str
+    number: int
+
+
+class _Block(NamedTuple):
+    path: str
+    holder: str  # path of the element that holds the block
+    text: str
+    linked: int  # characters in links
+    element: int
+
+
 class _Blocks(HTMLParser):
-    """Collects (path, path of the holding element, text, characters in links) for each block that may be main text."""
+    """Collects each block that may be main text, and the tag and parent of each element by its number."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, str, int]] = []
-        self._open: list[tuple[str, bool, str]] = [("", False, "")]
+        self.blocks: list[_Block] = []
+        self.tags, self.parents = [""], [0]
+        self._open = [_Element("", False, "", 0)]
         self._text: list[str] = []
         self._linked = 0
         self._in_link = False
@@ -73,8 +103,8 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            path = self._open[-1][2]
-            self.blocks.append((path, self._open[-2][2] if len(self._open) > 1 else path, text, self._linked))
+            own = self._open[-1]
+            self.blocks.append(_Block(own.path, self._open[-2].path if len(self._open) > 1 else own.path, text, self._linked, own.number))
         self._text, self._linked = [], 0
 
     def _close(self, place: int) -> None:
@@ -92,7 +122,7 @@ class _Blocks(HTMLParser):
             word.lower() for key in ("class", "id", "role") for word in _NAME.findall(given.get(key) or "")}
         if tag in ("html", "body") or tag in _MAIN:
             return False
-        inside = any(name in _MAIN for name, _, _ in self._open)
+        inside = any(element.tag in _MAIN for element in self._open)
         return bool(names & LEFT_OUT_NAMES) or (not inside and bool(names & _SITE_HEADER))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -107,27 +137,30 @@ class _Blocks(HTMLParser):
         declared = self._declared(tag, attrs) if attrs or tag in _HELD else False
         if tag not in _HELD and not declared:
             return
-        if tag in _BLOCKS and self._open[-1][0] == "p":
+        if tag in _BLOCKS and self._open[-1].tag == "p":
             self._close(len(self._open) - 1)
         if tag in _ENDS_OPEN:
             ended, limits = _ENDS_OPEN[tag]
             for place in range(len(self._open) - 1, 0, -1):
-                if self._open[place][0] in limits:
+                if self._open[place].tag in limits:
                     break
-                if self._open[place][0] in ended:
+                if self._open[place].tag in ended:
                     self._close(place)
                     break
         if tag in _BLOCKS:
             self._end_block()
-        _, left_out, path = self._open[-1]
+        held_by = self._open[-1]
         kind = (dict(attrs).get("class") or "").strip()
-        self._open.append((tag, left_out or declared, f"{path}/{tag} {kind}" if kind else f"{path}/{tag}"))
+        path = f"{held_by.path}/{tag} {kind}" if kind else f"{held_by.path}/{tag}"
+        self._open.append(_Element(tag, held_by.left_out or declared, path, len(self.tags)))
+        self.tags.append(tag)
+        self.parents.append(held_by.number)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
         for place in range(len(self._open) - 1, 0, -1):
-            if self._open[place][0] == tag:
+            if self._open[place].tag == tag:
                 if tag in _BLOCKS:
                     self._close(place)
                 else:
@@ -135,7 +168,7 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1][1]:
+        if self._open[-1].left_out:
             return
         self._text.append(data)
         if self._in_link:
@@ -146,35 +179,90 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
-def _ratios(blocks: list[tuple[str, str, str, int]], place: int) -> np.ndarray:
-    """For each block the text and punctuation a block of its path (0) or of the holding element (1)."""
+def _ratios(blocks: list[_Block], paths: list[str]) -> np.ndarray:
+    """For each block the text and punctuation a block of the same path."""
     sums: dict[str, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
-    for block in blocks:
-        held = sums[block[place]]
-        held[0] += max(0, len(block[2]) - block[3])
-        held[1] += len(_PUNCTUATION.findall(block[2])) if block[3] < len(block[2]) else 0
+    for block, path in zip(blocks, paths, strict=True):
+        held = sums[path]
+        held[0] += min(MOST_TEXT, max(0, len(block.text) - block.linked))
+        held[1] += min(MOST_MARKS, len(_PUNCTUATION.findall(block.text))) if block.linked < len(block.text) else 0
         held[2] += 1
-    return np.array([sums[b[place]][0] / sums[b[place]][2] * (1 + sums[b[place]][1] / sums[b[place]][2]) for b in blocks])
+    return np.array([sums[path][0] / sums[path][2] * (1 + sums[path][1] / sums[path][2]) for path in paths])
+
+
+def _path_scores(blocks: list[_Block]) -> np.ndarray:
+    """For each block the score of its path."""
+    own, held = _ratios(blocks, [b.path for b in blocks]), _ratios(blocks, [b.holder for b in blocks])
+    own = np.where([bool(_HEADING.search(b.path)) for b in blocks], held, own)
+    smooth = np.convolve(np.pad(held, 1, mode="edge"), [0.25, 0.5, 0.25], mode="valid")
+    inside = np.array([INSIDE_MAIN if _INSIDE.search(b.path) else 1.0 for b in blocks])
+    scores: dict[str, list[float]] = defaultdict(list)
+    for block, score in zip(blocks, np.sqrt((own + 1) * np.minimum(smooth, held * 2)) * inside, strict=True):
+        scores[block.path].append(float(score))
+    return np.array([sum(scores[b.path]) / len(scores[b.path]) for b in blocks])
+
+
+def _main_element(page: _Blocks, lines: list[list[int]], telling: np.ndarray) -> int:
+    """The element that holds the main text; ``lines`` has the elements around each block, from the root on."""
+    around = [lines[i] for i in np.flatnonzero(telling)]
+    common = [level[0] for level in zip(*around, strict=False) if len(set(level)) == 1]
+    while len(common) > 1 and page.tags[common[-1]] in _PARTS | _PARAGRAPHS:
+        common.pop()
+    with_text = {
+        page.parents[b.element] if page.tags[b.element] in _PARAGRAPHS else b.element for b in page.blocks if b.linked < len(b.text)}
+    chosen = common[-1]
+    for element in reversed(common):
+        if page.tags[element] in _PAGE:
+            break
+        if element in with_text or page.tags[element] in _MAIN:
+            chosen = element
+        if page.tags[element] in _MAIN:
+            break
+    return chosen
+
+
+def _menus(page: _Blocks, lines: list[list[int]], main: int, telling: np.ndarray) -> set[int]:
+    """Blocks in parts of a wide element that consist of links and stand before or after the text."""
+    parts: dict[int, list[int]] = defaultdict(list)
+    for i, line in enumerate(lines):
+        if main in line[:-1]:
+            parts[line[line.index(main) + 1]].append(i)
+    first, last = np.flatnonzero(telling)[[0, -1]]
+    found: set[int] = set()
+    for part, held in parts.items():
+        linked, size = sum(page.blocks[i].linked for i in held), sum(len(page.blocks[i].text) for i in held)
+        if page.tags[part] not in _PARAGRAPHS and linked >= MENU_SHARE * size and (held[-1] < first or held[0] > last):
+            found.update(held)
+    return found
 
 
 def main_text(html: str | None) -> str:
     """The main text's blocks in page order, with an empty line between them."""
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    blocks = parser.blocks
+    page = _Blocks()
+    page.feed(html or "")
+    page.close()
+    blocks = page.blocks
     if not blocks:
         return ""
-    own, held = _ratios(blocks, 0), _ratios(blocks, 1)
-    own = np.where([bool(_HEADING.search(b[0])) for b in blocks], held, own)
-    smooth = np.convolve(np.pad(held, 1, mode="edge"), [0.25, 0.5, 0.25], mode="valid")
-    inside = np.array([INSIDE_MAIN if _INSIDE.search(b[0]) else 1.0 for b in blocks])
-    scores: dict[str, list[float]] = defaultdict(list)
-    for block, score in zip(blocks, np.sqrt((own + 1) * np.minimum(smooth, held * 2)) * inside, strict=True):
-        scores[block[0]].append(float(score))
-    mean = {path: sum(values) / len(values) for path, values in scores.items()}
-    least = MIN_SHARE * max(mean.values())
-    return "\n\n".join(b[2] for b in blocks if mean[b[0]] >= least)
+    scores = _path_scores(blocks)
+    lines = []
+    for block in blocks:
+        line = [block.element]
+        while line[-1]:
+            line.append(page.parents[line[-1]])
+        lines.append(line[::-1])
+    plain = np.array([not any(page.tags[element] in _PARTS for element in line) for line in lines])
+    telling = (scores >= MIN_SHARE * scores.max()) | (plain & (scores > 0) & (scores >= MIN_SHARE * scores[plain].max(initial=0.0)))
+    main = _main_element(page, lines, telling)
+    kept = {i for i, line in enumerate(lines) if main in line}
+    headed = any(_HEADING.search(blocks[i].path) for i in kept)
+    titles = [i for i in range(min(kept)) if page.tags[blocks[i].element] == "h1"]
+    wide = page.tags[main] in _PAGE or not any(line[-1] == main or (line[-2:-1] == [main] and page.tags[line[-1]] in _PARAGRAPHS) for line in lines)
+    if wide and page.tags[main] not in _MAIN:
+        kept -= _menus(page, lines, main, telling)
+    if not headed:
+        kept.update(titles[-1:])
+    return "\n\n".join(blocks[i].text for i in sorted(kept))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "main_text") -> DataFrame:

@@ -67,6 +67,23 @@ def test_page_text():
     assert main_text("<p>open " + "<b>" * 5000) == "open"
 
 
+def test_page_text_keeps_all_blocks_of_the_article():
+    paragraph = "A paragraph of the article, with some words in it, and a few more. " * 4
+    parts = {
+        "code": f"<pre>{'call(a, b); x.y: z! ' * 100}</pre>", "quotation": f"<blockquote><p>{'They said so, at length, and went on. ' * 100}</p></blockquote>",
+        "list": "<ul><li>Short item<li>An item with a few more words, sixty characters or so long</ul>",
+        "table": "<table><tr><td>Ship<td>12<tr><td>House<td>7</table>", "long": f"<div class=intro><p>{'One very long block, with many marks. ' * 500}</p></div>",
+        "links": "<ul><li><a href=/a>See this</a><li><a href=/b>And that</a></ul>"}
+    menu = "<div class=top><ul><li><a href=/>Home page</a><li><a href=/b>Contact us</a></ul></div>"
+    for name, part in (parts | {"all": "".join(parts.values())}).items():
+        whole = f"<h1>Head</h1>{f'<p>{paragraph}</p>' * 10}{part}<p>Short end.</p>"
+        words = re.sub("<[^>]*>", " ", whole).split()
+        for tag in ("article", "div"):
+            assert main_text(f"<body>{menu}<{tag}>{whole}</{tag}>{menu}<div class=low><p>Made by us</p></div></body>").split() == words, (name, tag)
+        apart = f"<body>{menu}<div><div><h1>Head</h1></div><div>{whole.removeprefix('<h1>Head</h1>')}</div></div>{menu}</body>"
+        assert main_text(apart).split() == words, name
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = [bytes([b]) for b in range(256)] + [b" a", b"ab", b"b ", b" ab", b"bab"]
     weights = np.random.default_rng(2).random((2, len(pieces))) + 0.01
