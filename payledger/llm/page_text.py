@@ -7,7 +7,7 @@ these ratios are smoothed, then fused to one score a path. The paths that reach
 ``MIN_SHARE`` of the best score show which element holds the main text, and
 all blocks within it are kept, however short or long: lists, tables, code and
 quotations too. Elements that declare what they are (``nav``,
-``class="comments"``) are left out from the start.
+``class="comments"``) are left out from the start, unless they wrap the page's text.
 
 Where only a wide element holds all of the text, parts of it that consist of links
 and stand before or after the text are menus. An ``h1`` before an element
@@ -30,23 +30,33 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements that never hold main text.
-LEFT_OUT_TAGS = frozenset(
-    "aside button datalist dialog fieldset footer form head iframe label menu nav noscript object "
-    "option script select style svg template textarea title".split())
-#: Words in a class, id or role that say the same of any element.
+#: Elements whose text isn't shown as part of a page.
+_UNSEEN_TAGS = frozenset("button datalist dialog head iframe label noscript object option script select style svg template textarea title".split())
+#: Elements that hold no main text, unless they wrap all of it.
+LEFT_OUT_TAGS = frozenset("aside fieldset footer form menu nav".split())
+#: Names in a class, id or role that say the same of any element: a whole name or its last word.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies discussion disqus footer gdpr menu modal nav navbar navigation newsletter "
     "notice notices notification pager pagination popup promo promoted promotion recommended related replies respond search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Of these, names of texts beside the main one, which may be longer than it or articles themselves.
+_OTHER_TEXTS = frozenset(
+    "aside comment comments discussion disqus footer menu nav promo promoted promotion recommended related replies respond sponsor "
+    "sponsored".split())
+#: Words after such a name that only say what it looks like or where it stands.
+_SHAPES = frozenset(
+    "area articles bar block body bottom box buttons column container content group icons inner items left link links list outer panel "
+    "posts primary right secondary section slot stories top unit widgets wrap wrapper".split())
+#: Words before a name that tell of the layout around it.
+_STATES = frozenset("has hide is no show with without".split())
 #: These are left out unless they stand inside the article.
 _SITE_HEADER = frozenset({"header", "masthead"})
 _MAIN = frozenset({"article", "main"})
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
-_HELD = _BLOCKS | LEFT_OUT_TAGS
+_HELD = _BLOCKS | LEFT_OUT_TAGS | _UNSEEN_TAGS
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A new one of these ends an open one that no element of the second set separates from it.
 _ENDS_OPEN = {
@@ -69,13 +79,28 @@ MIN_SHARE = 0.12
 MOST_TEXT, MOST_MARKS = 600, 10
 #: Share of linked text from which a part of the page is a menu.
 MENU_SHARE = 0.8
+#: Share of the page's text that only an element around the main text holds.
+WRAPPED_SHARE = 0.75
 #: How much more a path inside an ``article`` or ``main`` element counts.
 INSIDE_MAIN = 4.0
 
 
+def _names(given: str) -> set[str]:
+    """What the names of a class, id or role call their element."""
+    found = set()
+    for name in given.split():
+        words = [word.lower() for word in _NAME.findall(name) if len(word) > 1]
+        if _STATES.isdisjoint(words[:-1]):
+            found.add("".join(words))
+            while len(words) > 1 and words[-1] in _SHAPES:
+                words.pop()
+            found.update(words[-1:])
+    return found
+
+
 class _Element(NamedTuple):
     tag: str
-    left_out: bool
+    unseen: bool
     path: str
     number: int
 
@@ -89,12 +114,13 @@ class _Block(NamedTuple):
 
 
 class _Blocks(HTMLParser):
-    """Collects each block that may be main text, and the tag and parent of each element by its number."""
+    """Collects each block that is seen, and by its number each element's tag, parent and the names that declare it no main text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[_Block] = []
         self.tags, self.parents = [""], [0]
+        self.declared: dict[int, set[str]] = {}
         self._open = [_Element("", False, "", 0)]
         self._text: list[str] = []
         self._linked = 0
@@ -112,18 +138,17 @@ class _Blocks(HTMLParser):
         del self._open[place:]
         self._in_link = False
 
-    def _declared(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        given = dict(attrs)
-        if tag in LEFT_OUT_TAGS or "hidden" in given or given.get("aria-hidden") == "true":
-            return True
-        if "display:none" in (given.get("style") or "").replace(" ", "").lower():
-            return True
-        names = {tag} | {
-            word.lower() for key in ("class", "id", "role") for word in _NAME.findall(given.get(key) or "")}
+    @staticmethod
+    def _unseen(tag: str, given: dict[str, str | None]) -> bool:
+        hidden = "hidden" in given or given.get("aria-hidden") == "true"
+        return tag in _UNSEEN_TAGS or hidden or "display:none" in (given.get("style") or "").replace(" ", "").lower()
+
+    def _declared(self, tag: str, given: dict[str, str | None]) -> set[str]:
         if tag in ("html", "body") or tag in _MAIN:
-            return False
+            return set()
+        names = {tag}.union(*(_names(given.get(key) or "") for key in ("class", "id", "role")))
         inside = any(element.tag in _MAIN for element in self._open)
-        return bool(names & LEFT_OUT_NAMES) or (not inside and bool(names & _SITE_HEADER))
+        return names & (LEFT_OUT_NAMES | (LEFT_OUT_TAGS & {tag}) | (frozenset() if inside else _SITE_HEADER))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -134,8 +159,10 @@ class _Blocks(HTMLParser):
             self._in_link = True
         if tag in _EMPTY:
             return
-        declared = self._declared(tag, attrs) if attrs or tag in _HELD else False
-        if tag not in _HELD and not declared:
+        given = dict(attrs)
+        declared = self._declared(tag, given) if attrs or tag in _HELD else set()
+        unseen = self._unseen(tag, given) or (bool(declared) and tag not in _BLOCKS)
+        if tag not in _HELD and not unseen:
             return
         if tag in _BLOCKS and self._open[-1].tag == "p":
             self._close(len(self._open) - 1)
@@ -150,9 +177,11 @@ class _Blocks(HTMLParser):
         if tag in _BLOCKS:
             self._end_block()
         held_by = self._open[-1]
-        kind = (dict(attrs).get("class") or "").strip()
+        kind = (given.get("class") or "").strip()
         path = f"{held_by.path}/{tag} {kind}" if kind else f"{held_by.path}/{tag}"
-        self._open.append(_Element(tag, held_by.left_out or declared, path, len(self.tags)))
+        self._open.append(_Element(tag, held_by.unseen or unseen, path, len(self.tags)))
+        if declared:
+            self.declared[len(self.tags)] = declared
         self.tags.append(tag)
         self.parents.append(held_by.number)
 
@@ -168,7 +197,7 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1].left_out:
+        if self._open[-1].unseen:
             return
         self._text.append(data)
         if self._in_link:
@@ -179,6 +208,27 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
+def _left_out(page: _Blocks) -> list[bool]:
+    """For each element whether it, or one around it, is declared to be no main text and doesn't wrap the page's text."""
+    size, inner = [0] * len(page.tags), {tag: [int(t == tag) for t in page.tags] for tag in ("article", "main", "h1")}
+    for block in page.blocks:
+        size[block.element] += max(0, len(block.text) - block.linked)
+    for element in range(len(page.tags) - 1, 0, -1):
+        for sums in (size, *inner.values()):
+            sums[page.parents[element]] += sums[element]
+    out = [False] * len(page.tags)
+    for element in range(1, len(page.tags)):
+        names = page.declared.get(element)
+        if names:
+            articles = inner["article"][element]
+            whole = articles == inner["article"][0] and inner["main"][element] == inner["main"][0]
+            most = whole and size[element] >= WRAPPED_SHARE * size[0]
+            wraps = inner["main"][element] or (most and inner["h1"][element]) or (not names & _OTHER_TEXTS and whole and (articles or most))
+            out[element] = not wraps
+        out[element] = out[element] or out[page.parents[element]]
+    return out
+
+
 def _ratios(blocks: list[_Block], paths: list[str]) -> np.ndarray:
     """For each block the text and punctuation a block of the same path."""
     sums: dict[str, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
@@ -241,7 +291,8 @@ def main_text(html: str | None) -> str:
     page = _Blocks()
     page.feed(html or "")
     page.close()
-    blocks = page.blocks
+    left_out = _left_out(page)
+    blocks = page.blocks = [b for b in page.blocks if not left_out[b.element]]
     if not blocks:
         return ""
     scores = _path_scores(blocks)

@@ -84,6 +84,23 @@ def test_page_text_keeps_all_blocks_of_the_article():
         assert main_text(apart).split() == words, name
 
 
+def test_page_text_leaves_out_only_what_its_names_declare():
+    text = "<h1>Head</h1>" + "<p>A paragraph of the article, with some words in it.</p>" * 5
+    named = "".join(f"<div class={name}><p>About {name}, in short.</p></div>" for name in ("share-price", "search-results", "related-work"))
+    besides = "".join(
+        f'<div class="{name}"><p>Not of the article, at all.</p></div>'
+        for name in ("ad", "cookie-notice", "comments-area", "ad-slot-300x250", "related-posts", "box sidebarLeft", "social-links", "nav-bar"))
+    words = re.sub("<[^>]*>", " ", text + named).split()
+    for wrapper in ('div class="site has-sidebar"', "div class=no-sidebar", "div id=page-widget", "form id=f", "div class=layout-sidebar"):
+        for tag in ("article", "div"):
+            page = f"<body><{wrapper}><{tag}>{text}{named}</{tag}>{besides}</{wrapper.split()[0]}></body>"
+            assert main_text(page).split() == words, (wrapper, tag)
+    teasers = "<aside class=related><article><h3>Other</h3><p>Another story.</p></article></aside>"
+    readers = f"<section id=comments>{'<article><p>I liked it, really, a lot. Thanks!</p></article>' * 50}</section>"
+    assert main_text(f"<body><div>{text}{named}</div>{teasers}{readers}</body>").split() == words
+    assert main_text("<body><p>One <span class=ad>advert</span> line.</p></body>") == "One line."
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = [bytes([b]) for b in range(256)] + [b" a", b"ab", b"b ", b" ab", b"bab"]
     weights = np.random.default_rng(2).random((2, len(pieces))) + 0.01
