@@ -19,8 +19,9 @@ in a large group stay similar.
 
 Defined cases: words are compared in lower case (A-Z); a text of one to four
 words is a single shingle; null and blank texts are never near copies; rows
-repeated in full are equal texts; a null id never names a class that has
-another id.
+repeated in full are equal texts and stay or go together; a null id never
+names a class that has another id. Documents may share an id: of a class one
+document is kept, the first by id and then by a hash of id and text.
 """
 
 from __future__ import annotations
@@ -150,7 +151,12 @@ def _similar(rows: pd.DataFrame, asking: np.ndarray, threshold: float) -> np.nda
 
 
 def near_copy_classes(documents: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """For each document: ``id_col``, class_id (the smallest id among its near copies and itself) and kept (it has that id)."""
+    """For each document: ``id_col``, class_id (the smallest id among its near copies and itself) and kept (it stands for the class)."""
+    return _placed_classes(documents, threshold, id_col, text_col).select(F.col("id").alias(id_col), "class_id", "kept")
+
+
+def _placed_classes(documents: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
+    """For each document: id, place (the hash of its id and text), class_id and kept."""
     texts = documents.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("node"), F.xxhash64(id_col, text_col).alias("place"), F.col(text_col).alias("text"))
     idf = documents.sparkSession.sparkContext.broadcast(_inverse_frequencies(texts))
@@ -194,12 +200,13 @@ def near_copy_classes(documents: DataFrame, threshold: float = 0.8, id_col: str
     links = _verified_links(weighed, threshold)
     classes = written(connected_components(links), "text-classes")
     placed = written(
-        texts.select("id", "node").join(classes, "node", "left").select("id", F.coalesce("component", "node").alias("component"), F.col("component").isNull().alias("alone")),
+        texts.select("id", "place", "node").join(classes, "node", "left")
+        .select("id", "place", F.coalesce("component", "node").alias("component"), F.col("component").isNull().alias("alone")),
         "document-classes")
-    named = written(placed.groupBy("component", "alone").agg(F.min("id").alias("class_id")), "class-names")
-    class_id = F.coalesce("class_id", "id")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "place")).alias("first")
+    named = written(placed.groupBy("component", "alone").agg(first), "class-names")
     return placed.join(named, ["component", "alone"]).select(
-        F.col("id").alias(id_col), class_id.alias("class_id"), class_id.eqNullSafe(F.col("id")).alias("kept"))
+        "id", "place", F.col("first.id").alias("class_id"), (F.col("place") == F.col("first.place")).alias("kept"))
 
 
 def _verified_links(weighed: DataFrame, threshold: float) -> DataFrame:
@@ -245,5 +252,5 @@ def _verified_links(weighed: DataFrame, threshold: float) -> DataFrame:
 
 def drop_near_copies(documents: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one of each class of near copies: that with the smallest id."""
-    gone = near_copy_classes(documents, threshold, id_col, text_col).where("not kept").select(F.col(id_col).alias("gone"))
-    return documents.join(gone, F.col(id_col) == F.col("gone"), "left_anti")
+    gone = _placed_classes(documents, threshold, id_col, text_col).where("not kept").select(F.col("place").alias("gone"))
+    return documents.join(gone, F.xxhash64(id_col, text_col) == F.col("gone"), "left_anti")

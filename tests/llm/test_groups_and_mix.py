@@ -39,6 +39,15 @@ def test_near_copies(spark):
     assert near_copy_classes(documents.where("false")).count() == 0
 
 
+def test_dropping_near_copies_spares_other_texts_of_the_same_id(spark):
+    text, other = " ".join(f"w{i}" for i in range(200)), " ".join(f"v{i}" for i in range(200))
+    third = " ".join(f"u{i}" for i in range(200))
+    rows = [(1, text), (2, text + " end"), (2, other), (None, text + " more"), (None, third), (None, third + " end"), (7, other[::-1]), (7, other[::-1] + " end")]
+    left = [tuple(r) for r in drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(left) == 4 and {(1, text), (2, other)} < set(left)
+    assert sorted(str(r[0]) for r in left) == ["1", "2", "7", "None"]
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(40, 16))
