@@ -157,8 +157,10 @@ def near_copy_classes(documents: DataFrame, threshold: float = 0.8, id_col: str
 
 def _placed_classes(documents: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
     """For each document: id, place (the hash of its id and text), class_id and kept."""
+    place = F.xxhash64(id_col, text_col)
+    has_words = F.coalesce(F.col(text_col), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     texts = documents.select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("node"), F.xxhash64(id_col, text_col).alias("place"), F.col(text_col).alias("text"))
+        F.col(id_col).alias("id"), F.when(has_words, F.xxhash64(text_col)).otherwise(place).alias("node"), place.alias("place"), F.col(text_col).alias("text"))
     idf = documents.sparkSession.sparkContext.broadcast(_inverse_frequencies(texts))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,7 +30,7 @@ def test_near_copies(spark):
                 text[place] = word()
             groups[len(rows)] = g
             rows.append((len(rows), " ".join(text)))
-    alone = [(1000, None), (1001, ""), (1002, "one two"), (1003, " ".join(word() for _ in range(300))), (1004, "six")]
+    alone = [(1000, None), (1001, ""), (1002, "one two"), (1003, " ".join(word() for _ in range(300))), (1004, "six"), (1005, None), (1006, ""), (1007, " \n"), (1008, " \n")]
     documents = spark.createDataFrame(rows + alone, "doc_id long, text string")
     out = {r.doc_id: r for r in near_copy_classes(documents).collect()}
     assert {i: out[i].class_id for i in groups} == {i: g * 6 for i, g in groups.items()}
