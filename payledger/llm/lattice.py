@@ -18,10 +18,6 @@ import sentencepiece
 from payledger.llm.perfect_hash import PerfectHash
 from payledger.llm.words import hash_strings, span_hasher
 
-#: Longest piece, in bytes; longer ones of the vocabulary aren't used.
-MAX_PIECE = 16
-#: A longer word is scored in stretches of this many bytes.
-MAX_STRETCH = 128
 #: Added to the expected count of each piece.
 SMOOTHING = 0.05
 _WORD_START = "▁"
@@ -39,7 +35,7 @@ def read_pieces(model_file: str) -> tuple[list[bytes], np.ndarray]:
         text = model.id_to_piece(i)
         piece = (" " + text[1:] if text.startswith(_WORD_START) else text).encode()
         usual = not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i) or _WORD_START in text[1:])
-        if usual and 0 < len(piece) <= MAX_PIECE:
+        if usual and piece:
             scores[piece] = model.get_score(i)
     pieces = list(scores)
     order = np.argsort(np.argsort([-scores[p] for p in pieces], kind="stable"), kind="stable")
@@ -47,15 +43,14 @@ def read_pieces(model_file: str) -> tuple[list[bytes], np.ndarray]:
 
 
 class _Lattice(NamedTuple):
-    """Pieces within stretches of words. A stretch of n bytes has n + 1 nodes, one before each byte and one at its end."""
+    """Pieces within words. A word of n bytes has n + 1 nodes, one before each byte and one at its end."""
 
-    owner: np.ndarray  # word of each stretch
-    begins: np.ndarray  # first node of each stretch
-    ends: np.ndarray  # last node of each stretch
+    begins: np.ndarray  # first node of each word
+    ends: np.ndarray  # last node of each word
     source: np.ndarray  # node before each piece
     target: np.ndarray  # node after it
     piece: np.ndarray
-    stretch: np.ndarray  # that holds the piece
+    word: np.ndarray  # that holds the piece
 
 
 class PieceLattice:
@@ -73,16 +68,11 @@ class PieceLattice:
         self._lengths = sorted({len(p) for p in pieces})
 
     def _cut(self, words: list[bytes]) -> _Lattice:
-        stretches, owner = [], []
-        for i, word in enumerate(words):
-            for begin in range(0, len(word), MAX_STRETCH):
-                stretches.append(word[begin : begin + MAX_STRETCH])
-                owner.append(i)
-        data = b"".join(stretches)
-        sizes = np.array([len(s) for s in stretches], dtype=np.int64)
+        data = b"".join(words)
+        sizes = np.array([len(w) for w in words], dtype=np.int64)
         ends = np.cumsum(sizes)
-        stretch_at = np.repeat(np.arange(len(stretches)), sizes)
-        room = ends[stretch_at] - np.arange(len(data))
+        word_at = np.repeat(np.arange(len(words)), sizes)
+        room = ends[word_at] - np.arange(len(data))
         hasher, starts_of, targets, pieces = span_hasher(data), [], [], []
         for length in self._lengths:
             starts = np.flatnonzero(room >= length)
@@ -96,11 +86,10 @@ class PieceLattice:
             targets.append(starts + length)
             pieces.append(self._piece_at[numbers[known]])
         start = np.concatenate(starts_of)
-        stretch = stretch_at[start]
-        order = np.arange(len(stretches))
+        word = word_at[start]
+        order = np.arange(len(words))
         return _Lattice(
-            np.array(owner, dtype=np.int64), ends - sizes + order, ends + order,
-            start + stretch, np.concatenate(targets) + stretch, np.concatenate(pieces), stretch)
+            ends - sizes + order, ends + order, start + word, np.concatenate(targets) + word, np.concatenate(pieces), word)
 
     @staticmethod
     def _sum_paths(source: np.ndarray, target: np.ndarray, depth: np.ndarray, logs: np.ndarray, nodes: int) -> np.ndarray:
@@ -108,23 +97,19 @@ class PieceLattice:
         reach = np.zeros((nodes, logs.shape[1]))
         order = np.lexsort((target, depth))
         source, target, logs = source[order], target[order], logs[order]
-        edges = np.searchsorted(depth[order], np.arange(1, MAX_STRETCH + 2))
+        edges = np.searchsorted(depth[order], np.arange(1, depth.max() + 2))
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-            if a == b:
-                break
             groups = np.flatnonzero(np.diff(target[a:b], prepend=-1))
             reach[target[a:b][groups]] = np.logaddexp.reduceat(reach[source[a:b]] + logs[a:b], groups, axis=0)
         return reach
 
     def log_probabilities(self, words: list[bytes]) -> np.ndarray:
         """Natural logarithm of each word's probability over all its segmentations: a row a word, a column a model."""
-        found = np.zeros((len(words), self._log.shape[1]))
-        if any(words):
-            cut = self._cut(words)
-            depth = cut.target - cut.begins[cut.stretch]
-            reach = self._sum_paths(cut.source, cut.target, depth, self._log[cut.piece], int(cut.ends[-1]) + 1)
-            np.add.at(found, cut.owner, reach[cut.ends])
-        return found
+        if not any(words):
+            return np.zeros((len(words), self._log.shape[1]))
+        cut = self._cut(words)
+        depth = cut.target - cut.begins[cut.word]
+        return self._sum_paths(cut.source, cut.target, depth, self._log[cut.piece], int(cut.ends[-1]) + 1)[cut.ends]
 
     def expected_counts(self, words: list[bytes], models: np.ndarray) -> np.ndarray:
         """How often each piece is expected in the words, each cut by the model of that number: a row a model."""
@@ -132,9 +117,9 @@ class PieceLattice:
         if not any(words):
             return np.zeros((kinds, pieces))
         cut = self._cut(words)
-        model = models[cut.owner[cut.stretch]]
+        model = models[cut.word]
         logs, nodes = self._log[cut.piece, model][:, None], int(cut.ends[-1]) + 1
-        reach = self._sum_paths(cut.source, cut.target, cut.target - cut.begins[cut.stretch], logs, nodes)
-        rest = self._sum_paths(cut.target, cut.source, cut.ends[cut.stretch] - cut.source, logs, nodes)
-        share = np.exp(reach[cut.source] + logs + rest[cut.target] - reach[cut.ends][cut.stretch])[:, 0]
+        reach = self._sum_paths(cut.source, cut.target, cut.target - cut.begins[cut.word], logs, nodes)
+        rest = self._sum_paths(cut.target, cut.source, cut.ends[cut.word] - cut.source, logs, nodes)
+        share = np.exp(reach[cut.source] + logs + rest[cut.target] - reach[cut.ends][cut.word])[:, 0]
         return np.bincount(model * pieces + cut.piece, share, kinds * pieces).reshape(kinds, pieces)

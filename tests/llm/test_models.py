@@ -122,7 +122,17 @@ def test_lattice_sums_over_all_segmentations():
             for part in parts:
                 expected[kind, pieces.index(part)] += p / total[kind]
     assert np.allclose(model.expected_counts(words, kinds), expected)
-    assert np.allclose(model.log_probabilities([b"a" * 300]), 2 * model.log_probabilities([b"a" * 128]) + model.log_probabilities([b"a" * 44]))
+    long = "漢字ab".encode() * 60
+    sums = np.zeros((len(long) + 1, 2))
+    for end in range(1, len(long) + 1):
+        ways = [sums[end - len(k)] + np.log([share[k] for share in shares]) for k in pieces if long[:end].endswith(k)]
+        sums[end] = np.logaddexp.reduce(ways, axis=0)
+    assert np.allclose(model.log_probabilities([b" ab", long, b""])[1], sums[-1], rtol=1e-12)
+
+
+def test_all_pieces_of_the_vocabulary_are_used(vocabulary):
+    pieces, weights = lattice.read_pieces(os.path.join(vocabulary, "piece_bpe_32k.model"))
+    assert len(pieces) == len(weights) and max(map(len, pieces)) > 16
 
 
 def test_likelihood_counts_and_base(spark, vocabulary, monkeypatch):
