@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.llm import (
-    byte_pairs, exact_copies, language, lattice, near_copies, near_vectors, page_text, repeated_lines, repeated_passages,
-    source_mix, text_likelihood,
+    byte_pairs, exact_copies, language, lattice, near_copies, near_vectors, page_text, personal_data, repeated_lines,
+    repeated_passages, source_mix, text_likelihood,
 )
 from payledger.plans.tables import table
 
@@ -94,3 +94,18 @@ def repeated_line_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and component of each vector among those of its label with a cosine of at least 0.93."""
     return near_vectors.near_vectors(table(spark, data_dir, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: strict spans by kind and their digest, and all spans as kind:start:end."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(F.array_sort(spans), lambda x: F.concat_ws(":", kinds[x["kind"]], x["start"], x["end"]))
+        return F.array_join(named, ",")
+
+    counts = [
+        F.size(F.filter("strict", lambda x: x["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(F.col("strict")), 256).alias("base_sha256"), listed(F.concat("strict", "added")).alias("spans"))
