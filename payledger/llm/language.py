@@ -45,6 +45,8 @@ _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in cod
 #: Labelled texts of each language that a model is fitted on, about.
 SAMPLE_PER_LANGUAGE = 1000
 FEATURES = 4096
+#: Texts whose features are held at once.
+AT_ONCE = 256
 UNKNOWN = "und"
 
 _FOLD = np.full(256, 32, dtype=np.uint64)
@@ -124,7 +126,7 @@ def fit_language_model(
     @F.pandas_udf("array<float>")
     def vectors(texts: pd.Series) -> pd.Series:
         values = texts.tolist()
-        return pd.Series([row for a, b in chunks(values) for row in features(values[a:b])], dtype=object)
+        return pd.Series([row for a, b in chunks(values, rows=AT_ONCE) for row in features(values[a:b])], dtype=object)
 
     labelled = documents.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -155,7 +157,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         values = texts.tolist()
-        parts = [shared.value.predict(values[a:b]) for a, b in chunks(values)]
+        parts = [shared.value.predict(values[a:b]) for a, b in chunks(values, rows=AT_ONCE)]
         return pd.DataFrame({"lang_pred": [x for p in parts for x in p[0]], "score": [x for p in parts for x in p[1]]})
 
     found = documents.select(F.struct("*").alias("row"), predict(F.col(text_col)).alias("found"))

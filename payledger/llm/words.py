@@ -32,12 +32,12 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def chunks(texts: list[str | None], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of positions whose texts hold about ``limit`` characters together."""
+def chunks(texts: list[str | None], limit: int = CHUNK_BYTES, rows: int | None = None) -> Iterator[tuple[int, int]]:
+    """Ranges of positions whose texts hold about ``limit`` characters together, and number at most ``rows``."""
     begin, held = 0, 0
     for i, text in enumerate(texts):
         size = len(text or "") + 1
-        if held and held + size > limit:
+        if held and (held + size > limit or i - begin == rows):
             yield begin, i
             begin, held = i, 0
         held += size
