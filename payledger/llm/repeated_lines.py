@@ -50,7 +50,10 @@ def _covered_starts(documents: DataFrame, id_col: str, text_col: str) -> DataFra
 
 
 def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with two more columns, ``n_lines`` and ``n_lines_removed``, and the text without repeated lines."""
+    """The documents with the text without repeated lines, and with ``n_lines`` and ``n_lines_removed``.
+
+    The two replace input columns of the same names.
+    """
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     joined = rows.join(_covered_starts(documents, id_col, text_col), "key", "left").withColumn(
         "lines", _lines(F.col("text")))
@@ -64,4 +67,4 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
     return done.select(
         cleaned.alias("row"), F.when(F.col("text").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
         F.when(F.col("text").isNull(), 0).otherwise(n_lines - F.size("kept")).cast("long").alias("n_lines_removed"),
-    ).select("row.*", "n_lines", "n_lines_removed")
+    ).select(*[F.col("row")[c].alias(c) for c in documents.columns if c.lower() not in ("n_lines", "n_lines_removed")], "n_lines", "n_lines_removed")

@@ -50,6 +50,12 @@ def test_repeated_lines(spark):
                    6: ("\n\n\n\n", 5, 0), 7: ("\n\n\n", 4, 0)}
 
 
+def test_repeated_lines_replace_columns_of_the_same_names(spark):
+    documents = spark.createDataFrame([(1, "a\nb\nc", "x", 7), (2, "a\nb\nc\n" + "d" * 100_000, "y", 8)], "doc_id long, text string, N_lines string, starts int")
+    out = {r.doc_id: r for r in drop_repeated_lines(documents).collect()}
+    assert (out[2].text, out[2].n_lines, out[2].n_lines_removed, out[2].starts) == ("d" * 100_000, 4, 3, 8)
+
+
 @pytest.mark.parametrize("window", [5, 35])
 def test_passages_match_brute_force(spark, window):
     import random
