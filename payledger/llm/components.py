@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payledger.llm.scratch import written
+from payledger.llm.scratch import discard, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pair = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    labels = nodes.select("node", F.col("node").alias("label"))
+    labels = written(nodes.select("node", F.col("node").alias("label")), "node-labels")
     left = written(links.where("a <> b").select(*pair).distinct(), "links")
     for round_ in range(1 << 30):
         if left.isEmpty():
@@ -34,11 +34,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             left.union(left.select("b", "a")).groupBy("a").agg(first.alias("first"))
             .select(F.col("a").alias("old"), F.when(F.col("first.order") < order["a"], F.col("first.b")).otherwise(F.col("a")).alias("new")),
             "joined-nodes")
-        labels = written(
+        moved_labels = written(
             labels.join(joins, F.col("label") == F.col("old"), "left").select("node", F.coalesce("new", "label").alias("label")),
             "node-labels")
         moved = reduce(
             lambda rows, end: rows.join(joins, F.col(end) == F.col("old")).drop("old", end).withColumnRenamed("new", end), ("a", "b"), left)
-        left = written(moved.where("a <> b").select(*pair).distinct(), "links")
+        moved = written(moved.where("a <> b").select(*pair).distinct(), "links")
+        discard(labels, left, joins)
+        labels, left = moved_labels, moved
+    discard(left)
     smallest = written(labels.groupBy("label").agg(F.min("node").alias("component")), "components")
     return labels.join(smallest, "label").select("node", "component")

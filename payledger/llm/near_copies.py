@@ -13,9 +13,10 @@ block, so that no task holds a group and no pair is left out. Tasks return one
 link a text, never the pairs. Equal texts are one text until the end.
 
 Document frequencies are counted in ``TERMS`` hashed counters over the whole
-corpus, so that rare shingles share a floor, and inverse frequencies run from
-``LEAST_IDF`` to 1: a passage known to many texts counts less, and yet copies
-in a large group stay similar.
+corpus, less what other shingles add to a counter on average, so that weights
+hardly depend on the corpus's size. Inverse frequencies run from ``LEAST_IDF``
+to 1: a passage known to many texts counts less, and yet copies in a large
+group stay similar.
 
 Defined cases: words are compared in lower case (A-Z); a text of one to four
 words is a single shingle; null and blank texts are never near copies; rows
@@ -35,18 +36,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.llm.components import connected_components
-from payledger.llm.scratch import written
+from payledger.llm.scratch import discard, written
 from payledger.llm.words import chunks, mix, split_words, window_hashes, word_hashes
 
 SHINGLE = 5
-#: With 9 bands of 3, two texts of similarity 0.8 miss each other once in 600 times.
-BANDS, IN_BAND = 9, 3
+#: Samples drawn from a text, those of a band, and how often all samples are shared out among bands anew.
+#: Texts of similarity 0.8 meet in one of the 36 bands 997 times in 1000; those that share a passage and no
+#: more (0.05) once in 35 million times, so that candidates don't outgrow the corpus.
+SAMPLES, IN_BAND, SHARINGS = 84, 7, 3
+BANDS = SHARINGS * SAMPLES // IN_BAND
 TERMS = 1 << 20
 LEAST_IDF = 0.8
 #: Texts compared with others at once, and those that they are compared with.
 ASKING, ASKED = 128, 512
 _COUNTERS = 4096
 _DRAWS = 1 << 16
+_SHARES = np.stack([np.random.Generator(np.random.PCG64(5 + i)).permutation(SAMPLES) for i in range(SHARINGS)])
 
 
 def _shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,6 +105,7 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
     if parts.empty:
         return np.ones(TERMS, dtype=np.float32)
     frequency = np.frombuffer(b"".join(parts["counters"]), dtype=np.int64)
+    frequency = np.where(frequency > 0, np.maximum(frequency - frequency.mean(), 1), 0)
     rows = int(parts["rows"].iloc[0])
     rarity = np.log((rows + 1) / np.minimum(frequency + 1, rows + 1)) / np.log(rows + 1)
     return (LEAST_IDF + (1 - LEAST_IDF) * rarity).astype(np.float32)
@@ -108,11 +114,11 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 def _draw(shingles: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A row of ``BANDS`` keys for each text that has shingles: consistent weighted samples, joined by band."""
     random = np.random.Generator(np.random.PCG64(11))
-    rate, scale = random.gamma(2, 1, _DRAWS), np.log(random.gamma(2, 1, _DRAWS))
-    shift, seeds = random.random(_DRAWS), random.integers(1, 1 << 62, BANDS * IN_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    logs, begins = np.log(weights), first[:-1]
+    rate, scale = random.gamma(2, 1, _DRAWS).astype(np.float32), np.log(random.gamma(2, 1, _DRAWS)).astype(np.float32)
+    shift, seeds = random.random(_DRAWS, dtype=np.float32), random.integers(1, 1 << 62, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    logs, begins = np.log(weights.astype(np.float32)), first[:-1]
     sizes = np.diff(first)
-    keys = np.zeros((len(begins), BANDS), dtype=np.uint64)
+    samples = np.zeros((SAMPLES, len(begins)), dtype=np.uint64)
     for i, seed in enumerate(seeds):
         at = ((shingles * seed) >> np.uint64(48)).astype(np.int64)
         r, b = rate[at], shift[at]
@@ -121,10 +127,12 @@ def _draw(shingles: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.nd
         best = np.flatnonzero(value == np.repeat(np.minimum.reduceat(value, begins), sizes))
         names = mix(shingles[best] + step[best].astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         owners = np.searchsorted(first, best, side="right") - 1
-        sample = np.minimum.reduceat(names, np.searchsorted(owners, np.arange(len(begins))))
-        band = i // IN_BAND
-        keys[:, band] = mix(keys[:, band] * np.uint64(31) + sample + np.uint64(band))
-    return keys
+        samples[i] = np.minimum.reduceat(names, np.searchsorted(owners, np.arange(len(begins))))
+    banded = samples[_SHARES.ravel()].reshape(BANDS, IN_BAND, -1)
+    keys = np.arange(BANDS, dtype=np.uint64)[:, None] + np.zeros(len(begins), dtype=np.uint64)
+    for place in range(IN_BAND):
+        keys = mix(keys * np.uint64(31) + banded[:, place])
+    return np.ascontiguousarray(keys.T)
 
 
 def _similar(rows: pd.DataFrame, asking: np.ndarray, threshold: float) -> np.ndarray:
@@ -175,14 +183,16 @@ def _placed_classes(documents: DataFrame, threshold: float, id_col: str, text_co
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(taken), batch.column(1).take(taken), lists], names=["node", "place", "bands"])
 
     signed = written(texts.select("node", "place", "text").mapInArrow(sign, "node long, place long, bands array<long>"), "text-samples")
-    distinct = signed.groupBy("node").agg(F.min("place").alias("place"), F.first("bands").alias("bands"))
-    met = written(distinct.select("node", F.explode("bands").alias("band")), "text-bands")
+    distinct = written(signed.groupBy("node").agg(F.min("place").alias("place"), F.first("bands").alias("bands")), "distinct-texts")
+    discard(signed)
+    met = distinct.select("node", F.explode("bands").alias("band"))
     buckets = written(met.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("lead")).where("n > 1"), "shared-bands")
     shared = written(met.join(buckets, "band").select("node", "lead", "n"), "candidates")
     groups = connected_components(shared.select(F.col("node").alias("a"), F.col("lead").alias("b"))).withColumnRenamed("component", "group")
     members = written(
         groups.join(shared.groupBy("node").agg(F.sum("n").alias("met")), "node")
-        .join(signed.groupBy("node").agg(F.min("place").alias("place")), "node").select("group", "met", "place"), "group-members")
+        .join(distinct.select("node", "place"), "node").select("group", "met", "place"), "group-members")
+    discard(distinct, buckets, shared)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,6 +211,7 @@ def _placed_classes(documents: DataFrame, threshold: float, id_col: str, text_co
         .mapInArrow(weigh, "group long, met long, node long, terms binary, weights binary").dropDuplicates(["node"]), "group-texts")
     links = _verified_links(weighed, threshold)
     classes = written(connected_components(links), "text-classes")
+    discard(members, weighed, links)
     placed = written(
         texts.select("id", "place", "node").join(classes, "node", "left")
         .select("id", "place", F.coalesce("component", "node").alias("component"), F.col("component").isNull().alias("alone")),
@@ -249,10 +260,13 @@ def _verified_links(weighed: DataFrame, threshold: float) -> DataFrame:
         return pd.DataFrame({"a": rows["node"], "b": joined})[joined != rows["label"].to_numpy()]
 
     rest = asked.select(columns).unionByName(asking.select(columns)).groupBy("group", "asking", "asked").applyInPandas(compare, "a long, b long")
-    return written(explained.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")).unionByName(rest), "text-links")
+    links = written(explained.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b")).unionByName(rest), "text-links")
+    discard(hubs, originals, explained, open_groups)
+    return links
 
 
 def drop_near_copies(documents: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with one of each class of near copies: that with the smallest id."""
-    gone = _placed_classes(documents, threshold, id_col, text_col).where("not kept").select(F.col("place").alias("gone"))
-    return documents.join(gone, F.xxhash64(id_col, text_col) == F.col("gone"), "left_anti")
+    """The documents with one of each class of near copies: that with the smallest id. All columns stay, whatever their names."""
+    gone = _placed_classes(documents, threshold, id_col, text_col).where("not kept").select("place")
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("place"))
+    return rows.join(gone, "place", "left_anti").select("row.*")

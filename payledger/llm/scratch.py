@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, SparkSession
 
 from payledger.session import fresh_path
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def _place(spark: SparkSession, path: str):
+    """The folder as Hadoop knows it, and its file system."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and return it read back.
@@ -16,6 +26,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_path(spark, name)
     df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.parquet(path)
+    folder, files = _place(spark, path)
+    files.deleteOnExit(folder)
+    table = spark.read.parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``written`` returned, once no later step reads them."""
+    for table in tables:
+        folder, files = _place(table.sparkSession, _folders.pop(table))
+        files.delete(folder, True)

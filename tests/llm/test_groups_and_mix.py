@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 
 from payledger.llm.components import connected_components
-from payledger.llm.near_copies import drop_near_copies, near_copy_classes
+from payledger.llm.near_copies import LEAST_IDF, drop_near_copies, near_copy_classes
 from payledger.llm.near_vectors import near_vectors
 from payledger.llm.source_mix import cycled_weights, mix_sources, plan_mix
 
@@ -39,6 +41,35 @@ def test_near_copies(spark):
     assert near_copy_classes(documents.where("false")).count() == 0
 
 
+def test_near_copies_match_brute_force(spark):
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(7))
+    passage, texts = [word() for _ in range(40)], []
+    for family in range(120):
+        original = [word() for _ in range(rng.randrange(80, 400))]
+        for copy in range(3):
+            text = list(original)
+            for place in rng.sample(range(len(text)), rng.randrange(len(text) // 40 + 2)):
+                text[place] = word()
+            texts.append(text + passage * (family % 4 == 0))
+    shingles = [Counter(zip(*(t[i:] for i in range(5)), strict=False)) for t in texts]
+    documents = spark.createDataFrame([(i, " ".join(t), 1, 2, 3) for i, t in enumerate(texts)], "doc_id long, text string, gone int, row int, place int")
+    out = {r.doc_id: r.class_id for r in near_copy_classes(documents).collect()}
+    texts_with, rows = Counter(x for s in shingles for x in s), len(texts) + 1
+    idf = {x: LEAST_IDF + (1 - LEAST_IDF) * math.log(rows / (n + 1)) / math.log(rows) for x, n in texts_with.items()}
+    alike = lambda a, b, weight: sum(n * weight(x) for x, n in (a & b).items()) / sum(n * weight(x) for x, n in (a | b).items())
+    plain, weighted = [], []
+    for i in range(len(texts)):
+        assert all(out[i] != out[j] for j in range(i) if i // 3 != j // 3)
+        for j in range(i // 3 * 3, i):
+            plain += [out[i] == out[j]] * (alike(shingles[i], shingles[j], lambda _: 1) >= 0.8)
+            weighted += [out[i] == out[j]] * (alike(shingles[i], shingles[j], idf.get) >= 0.8)
+    assert len(plain) > 80 and sum(plain) >= 0.9 * len(plain)
+    assert len(weighted) > 80 and sum(weighted) >= 0.98 * len(weighted)
+    left = drop_near_copies(documents)
+    assert left.columns == documents.columns and left.count() == len(set(out.values()))
+
+
 def test_dropping_near_copies_spares_other_texts_of_the_same_id(spark):
     text, other = " ".join(f"w{i}" for i in range(200)), " ".join(f"v{i}" for i in range(200))
     third = " ".join(f"u{i}" for i in range(200))
