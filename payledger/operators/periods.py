@@ -12,6 +12,8 @@ in one task): the join input then grows with vendors x days, not with lines.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from payledger.functions.cleansing import (
 )
 from payledger.functions.rules import classify, measure
 from payledger.functions.fiscal import period_of_week, report_label
-from payledger.operators.calendar import fiscal_calendar
+from payledger.operators.calendar import fiscal_calendar, fiscal_week_labels
 from payledger.operators.filters import amount_value
 from payledger.operators.validate import check_windows, require_all
 
@@ -32,7 +34,7 @@ BROADCAST_ROWS = 2_000_000
 _NAMES = [m[2] for m in MEASURES]
 
 
-def _classified_lines(
+def classified_lines(
     df: DataFrame,
     *,
     date_col: str = "Date",
@@ -82,7 +84,7 @@ def daily_vendor_totals(df: DataFrame, **columns) -> DataFrame:
     Lines without a readable date or a vendor are left out; an unreadable
     amount counts as zero (pass a filtered ledger to apply the weekly filter).
     """
-    return _sum_lines(_classified_lines(df, **columns), ["Vendor", "posting_date"])
+    return _sum_lines(classified_lines(df, **columns), ["Vendor", "posting_date"])
 
 
 def vendor_fiscal_week_totals(
@@ -99,7 +101,7 @@ def vendor_fiscal_week_totals(
     calendar = fiscal_calendar(fiscal_years).select("day", "fiscal_year", "fiscal_week")
     keys = ["Vendor", "fiscal_year", "fiscal_week"]
     if rows <= broadcast_rows:
-        lines = _classified_lines(df, **columns)
+        lines = classified_lines(df, **columns)
         weekly = _sum_lines(lines.join(F.broadcast(calendar), lines["posting_date"] == calendar["day"]), keys)
     else:
         daily = daily_vendor_totals(df, **columns)
@@ -127,3 +129,27 @@ def window_vendor_totals(
     days = F.broadcast(days) if rows <= broadcast_rows else days
     joined = daily.join(days, daily["posting_date"] == F.col("day"))
     return _sum_totals(joined, ["window_id", "Vendor"])
+
+
+def year_over_year(
+    df: DataFrame, fiscal_years: DataFrame, fiscal_year: int, last_day: datetime.date, **columns
+) -> DataFrame:
+    """The four measures per vendor and period beside those of the same weeks a fiscal year earlier.
+
+    Compared are the weeks of ``fiscal_year`` that end by ``last_day``. Rows
+    with a null period sum up the year to date, rows with a null vendor all
+    vendors. Lines are totalled per vendor and week before the sums of sums.
+    """
+    weeks = fiscal_week_labels(fiscal_years)
+    compared = weeks.where((F.col("fiscal_year") == fiscal_year) & (F.col("week_end") <= F.lit(last_day))).select(F.col("week").alias("fiscal_week"))
+    totals = vendor_fiscal_week_totals(df, fiscal_years, **columns).where(F.col("fiscal_year").isin(fiscal_year, fiscal_year - 1))
+    # A year has at most 53 weeks.
+    totals = totals.join(F.broadcast(compared), "fiscal_week", "left_semi")
+    zero = F.lit(0).cast(TOTAL_TYPE)
+    this_year, both = F.col("fiscal_year") == fiscal_year, []
+    for suffix, own in (("", this_year), ("_last_year", ~this_year)):
+        both += [F.when(own, F.col(n)).otherwise(zero).alias(n + suffix) for n in _NAMES]
+    sums = [n + suffix for suffix in ("", "_last_year") for n in _NAMES]
+    periods = totals.select("Vendor", F.col("fiscal_period").cast("int").alias("period"), *both).groupBy("Vendor", "period").agg(
+        *[F.sum(n).cast(TOTAL_TYPE).alias(n) for n in sums])
+    return periods.cube("Vendor", "period").agg(*[F.sum(n).cast(TOTAL_TYPE).alias(n) for n in sums])

@@ -26,7 +26,19 @@ from payledger.functions.cleansing import (
     parse_posting_date,
 )
 from payledger.functions.rules import measure_columns
-from payledger.operators import audit, changes, cleanse, duplicates, filters, names, periods, summary, validate
+from payledger.operators import (
+    audit,
+    changes,
+    cleanse,
+    duplicates,
+    filters,
+    names,
+    payments,
+    periods,
+    settlement,
+    summary,
+    validate,
+)
 from payledger.plans.tables import keep_table, ledger_lines, newest_extract_lines, newest_extract_name, table
 
 START, END = DEFAULT_WINDOW
@@ -275,3 +287,29 @@ def extract_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = newest_extract_name(spark, data_dir)
     older = changes.previous_extract(listing, newest)
     return changes.extract_changes(ledger_lines(spark, data_dir), older, newest)
+
+
+def payable_aging(spark: SparkSession, data_dir: str, cut_off=END) -> DataFrame:
+    """What is still owed to each vendor at the cut-off date, by age, and credit left over."""
+    return settlement.payable_aging(filters.filter_ledger(newest_extract_lines(spark, data_dir)), cut_off)
+
+
+def payment_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which payments and credits settled which bills, oldest first, and how many days later."""
+    return settlement.payment_timing(filters.filter_ledger(newest_extract_lines(spark, data_dir)))
+
+
+def payable_year_over_year(spark: SparkSession, data_dir: str, fiscal_year: int = 2025, last_day=END) -> DataFrame:
+    """The four measures per vendor and fiscal period beside the same weeks of the year before, with totals."""
+    lines = filters.filter_ledger(newest_extract_lines(spark, data_dir))
+    return periods.year_over_year(lines, table(spark, data_dir, "fiscal_years"), fiscal_year, last_day)
+
+
+def payment_forecast(spark: SparkSession, data_dir: str, last_day=END) -> DataFrame:
+    """Payments expected in each of the next four weeks, after a year of payments and what was expected of them."""
+    return payments.payment_forecast(filters.filter_ledger(newest_extract_lines(spark, data_dir)), last_day)
+
+
+def unusual_payment_report(spark: SparkSession, data_dir: str, factor=payments.UNUSUAL_FACTOR) -> DataFrame:
+    """Payments of at least ``factor`` times what the vendor usually gets."""
+    return payments.unusual_payments(newest_extract_lines(spark, data_dir), factor)

@@ -17,7 +17,9 @@ from payledger.config import DEFAULT_WINDOW
 from payledger.operators.filters import filter_ledger, ledger_filter_condition
 from payledger.operators.summary import vendor_totals
 from payledger.operators.validate import validate_window
-from payledger.sources.extract import load_latest_extract, read_delimited_strings, write_delimited
+from payledger.plans.tables import keep_table
+from payledger.sources.extract import EXTRACT_GLOB, load_latest_extract, read_delimited_strings, split_extract, write_delimited
+from payledger.sources.snapshots import choose_latest, list_folder
 
 
 @dataclass
@@ -53,6 +55,37 @@ def weekly_vendor_report(
     return WeeklyReport(vendor_totals(filtered, start, end), name, lines, filtered)
 
 
+@dataclass
+class LandedExtract:
+    """An extract as tables: its name, the lines reports read, and those set aside with their text and a reason."""
+
+    extract_name: str
+    lines: DataFrame
+    rejected: DataFrame
+
+    def all_lines(self) -> DataFrame:
+        """Landed and set-aside lines together: one row for every line of the file."""
+        return self.lines.unionByName(self.rejected, allowMissingColumns=True)
+
+
+def land_latest_extract(
+    spark: SparkSession, extract_folder: str, lines_out: str, rejected_out: str, part_folders: bool = False
+) -> LandedExtract:
+    """Parse the newest extract once and keep it as a table at ``lines_out`` for all reports.
+
+    Lines with more fields than the header go to ``rejected_out`` instead of
+    failing the read or losing fields. The file's text is read by one task, as
+    quoted line breaks need; everything after reads the tables in parallel.
+    """
+    path, _, _ = choose_latest(list_folder(spark, extract_folder, name_glob=EXTRACT_GLOB), include_dirs=part_folders)
+    # Written once with both kinds of lines, so the text isn't parsed a second time.
+    parsed = keep_table(split_extract(spark, f"{extract_folder.rstrip('/')}/{path}"), "parsed_extract")
+    aside = F.col("reject_reason").isNotNull()
+    lines = keep_table(parsed.where(~aside).drop("raw_line", "reject_reason"), "extract_lines", lines_out)
+    rejected = keep_table(parsed.where(aside).select("raw_line", "reject_reason"), "rejected_lines", rejected_out)
+    return LandedExtract(path, lines, rejected)
+
+
 def export_filtered_ledger(spark: SparkSession, extract_folder: str, out_folder: str, part_folders: bool = False) -> DataFrame:
     """Write the filtered newest extract as comma-separated text and return it read back.
 

@@ -10,9 +10,10 @@ file across tasks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,8 +25,9 @@ CARET = "^"
 # Folder entries worth listing when looking for extracts; the exact name
 # pattern is checked afterwards.
 EXTRACT_GLOB = "AP_Analysis_Report_*"
-# Fields past the header's that are read, to notice any that isn't empty.
-_FIELDS_BEYOND = 16
+# Reason for setting a line aside that has more fields than its header.
+SURPLUS_FIELDS = "surplus_fields"
+_RAW = "text of a line with another field count"
 
 
 def read_extract(
@@ -47,6 +49,17 @@ def read_extract(
     the header line, so ``\\r\\n`` inside a quoted value stays as it is.
     Raises ``ValueError`` when the extract is empty (has no header).
     """
+    columns, lines = _parsed_lines(spark, path, sep, multi_line, mode)
+    # Spark reads the raw text only beside another column, which the message therefore names.
+    message = F.concat(
+        F.lit(f"{path} has a line with more fields than its header; {columns[0]}: "), F.coalesce(F.col(f"`{columns[0]}`"), F.lit("")),
+        F.lit("; line: "), F.substring(_RAW, 1, 500))
+    whole = lines.where(F.when(_surplus(columns, sep), F.raise_error(message).cast("boolean")).otherwise(True))
+    return whole.select(*_cleaned(columns, null_tokens))
+
+
+def _parsed_lines(spark: SparkSession, path: str, sep: str, multi_line: bool, mode: str) -> tuple[list[str], DataFrame]:
+    """Column names of an extract, and its lines with the text of each whose field count is not the header's."""
     header = spark.read.option("lineSep", "\n").text(path).first()
     reader = (
         spark.read.option("sep", sep)
@@ -58,20 +71,47 @@ def read_extract(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", mode)
+        # Fields are only counted when all of them are read.
+        .option("columnPruning", False)
+        .option("columnNameOfCorruptRecord", _RAW)
     )
-    df = reader.csv(path)
-    columns = df.columns
+    columns = reader.csv(path).columns
     if not columns:
         raise ValueError(f"Extract {path} is empty")
-    if mode == "PERMISSIVE":
-        beyond = [f"beyond the header {i}" for i in range(_FIELDS_BEYOND)]
-        strings = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, *beyond]])
-        surplus = F.coalesce(*[F.col(f"`{c}`") for c in beyond])
-        message = F.concat(F.lit(f"{path} has a line with more fields than its header; the first one too many is "), surplus)
-        df = reader.schema(strings).csv(path).where(
-            F.when(surplus.isNull(), True).otherwise(F.raise_error(message).cast("boolean")))
+    strings = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, *([_RAW] if mode == "PERMISSIVE" else [])]])
+    lines = reader.schema(strings).csv(path)
+    return columns, lines if mode == "PERMISSIVE" else lines.withColumn(_RAW, F.lit(None).cast("string"))
+
+
+def _surplus(columns: list[str], sep: str) -> Column:
+    """True for a line with more fields than columns; never null."""
+    mark = re.escape(sep)
+    # Separators within quoted fields don't count. The quantifiers are possessive: long values need no backtracking.
+    bare = F.regexp_replace(_RAW, rf'(^|{mark})"[^"]*+(?:""[^"]*+)*+"', "$1")
+    separators = (F.length(bare) - F.length(F.replace(bare, F.lit(sep), F.lit("")))) / len(sep)
+    return F.coalesce(separators >= len(columns), F.lit(False))
+
+
+def _cleaned(columns: list[str], null_tokens: Iterable[str]) -> list[Column]:
     tokens = list(null_tokens)
-    return df.select(*[null_tokens_to_null(F.col(f"`{c}`"), tokens).alias(c) for c in columns])
+    return [null_tokens_to_null(F.col(f"`{c}`"), tokens).alias(c) for c in columns]
+
+
+def split_extract(
+    spark: SparkSession, path: str, *, sep: str = CARET, multi_line: bool = True, null_tokens: Iterable[str] = NULL_TOKENS,
+) -> DataFrame:
+    """Every line of an extract: parsed as by :func:`read_extract`, or set aside with its text.
+
+    A line with more fields than the header has ``reject_reason``
+    ``surplus_fields`` and its text in ``raw_line``, all else null; nobody can
+    tell which of its separators belongs to a value. For others the two are null.
+    """
+    columns, lines = _parsed_lines(spark, path, sep, multi_line, "PERMISSIVE")
+    surplus = _surplus(columns, sep)
+    flagged = lines.select(*_cleaned(columns, null_tokens), F.when(surplus, F.col(_RAW)).alias("raw_line"))
+    aside = F.col("raw_line").isNotNull()
+    return flagged.select(
+        *[F.when(~aside, F.col(f"`{c}`")).alias(c) for c in columns], "raw_line", F.when(aside, SURPLUS_FIELDS).alias("reject_reason"))
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:

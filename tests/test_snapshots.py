@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payledger.operators.filters import filter_ledger
-from payledger.plans.report import export_filtered_ledger, weekly_vendor_report
+from payledger.plans.report import export_filtered_ledger, land_latest_extract, weekly_vendor_report
 from payledger.sources import catalog, choose_latest, list_folder, load_latest_extract, read_extract
 
 HEADER = "Type^Date^Num^Name^Memo^Account^Amount^merchType^Category^Location"
@@ -171,6 +171,30 @@ def test_surplus_fields_are_never_cut(spark, tmp_folder):
         read_extract(spark, str(path), mode="FAILFAST").collect()
 
 
+def test_a_loose_separator_before_an_empty_last_column_fails_the_read(spark, tmp_folder):
+    path = tmp_folder / "AP_Analysis_Report_20250825_060000.csv"
+    path.write_text("Memo^Account^Amount^Location\na^b^21110 AP^5.00^\n")
+    with pytest.raises(Exception, match="more fields than its header"):
+        read_extract(spark, str(path)).select("Amount").collect()
+    with pytest.raises(Exception, match="more fields than its header"):
+        read_extract(spark, str(path), multi_line=False).select("Amount").collect()
+
+
+def test_landed_and_rejected_lines_are_the_whole_file(spark, tmp_folder):
+    path = tmp_folder / "AP_Analysis_Report_20250825_060000.csv"
+    long = "x^" * 4000 + '""' * 4000
+    good = [f'1^"{long}"^N/A', '2^"a\r\nb ^ ""c"""^ z ', "3^short", "3^short", "^^", '4^in "ner^q']
+    loose = ["5^a^b^", '6^"q ^ q"^b^c', "7^^^^^^^^"]
+    path.write_bytes("\r\n".join(["a^b^c", *good, *loose, ""]).encode())
+    (tmp_folder / "AP_Analysis_Report_20260101_000000.csv").mkdir()
+    landed = land_latest_extract(spark, str(tmp_folder), str(tmp_folder / "lines"), str(tmp_folder / "aside"))
+    assert landed.extract_name == path.name
+    assert sorted(map(tuple, landed.rejected.collect())) == [(line, "surplus_fields") for line in loose]
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_folder / "lines")).collect()), key=str) == sorted([
+        ("1", long.replace('""', '"'), None), ("2", 'a\r\nb ^ "c"', " z "), ("3", "short", None), ("3", "short", None), (None, None, None), ("4", 'in "ner', "q")], key=str)
+    assert landed.all_lines().count() == len(good) + len(loose)
+
+
 def test_report_checks_window_before_listing(spark, tmp_folder):
     with pytest.raises(ValueError):
         weekly_vendor_report(spark, str(tmp_folder / "missing"), "2025-08-24", "2025-08-18")
