@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payledger.llm.perfect_hash import PerfectHash
-from payledger.llm.words import chunks, hash_strings, span_hasher
+from payledger.llm.words import chunks, hash_strings, portions, span_hasher
 
 #: How the rank files' vocabularies cut text; ``cut_pieces`` does the same.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -189,7 +189,7 @@ def encode_texts(documents: DataFrame, rank_file: bytes, text_col: str = "text",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
-        for batch in batches:
+        for batch in portions(batches):
             texts = batch.column(place).to_pylist()
             kept = [i for i, name in enumerate(batch.schema.names) if name != ids_col]
             for begin, end in chunks(texts):

@@ -41,14 +41,10 @@ def _filter_bits(rows: int) -> int:
     return min(MAX_FILTER_BITS, max(1 << 12, 1 << (rows * BITS_PER_DOCUMENT).bit_length()))
 
 
-def repeated_bits(digests: DataFrame, bits: int) -> DataFrame:
-    """One row with one array of 64-bit words: the filter's bits hit more than once."""
-    hit = (
-        digests.select(F.explode(F.array(*_slots(F.col("digest"), bits))).alias("slot"))
-        .groupBy("slot").count().where("count > 1")
-        .select(F.expr("slot div 64").alias("word"), F.expr("shiftleft(1L, cast(slot % 64 as int))").alias("value"))
-    )
-    empty = digests.sparkSession.range(bits // 64).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("value"))
+def packed_bits(slots: DataFrame, bits: int) -> DataFrame:
+    """One row with one array of 64-bit words, in which the bits numbered by ``slot`` are set."""
+    hit = slots.select(F.expr("slot div 64").alias("word"), F.expr("shiftleft(1L, cast(slot % 64 as int))").alias("value"))
+    empty = slots.sparkSession.range(bits // 64).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("value"))
     blocks = (
         empty.unionByName(hit).groupBy("word").agg(F.bit_or("value").alias("value"))
         .groupBy(F.expr(f"word div {_WORDS_PER_BLOCK}").alias("block"))
@@ -57,12 +53,20 @@ def repeated_bits(digests: DataFrame, bits: int) -> DataFrame:
     return blocks.agg(F.flatten(F.sort_array(F.collect_list(F.struct("block", "values")))["values"]).alias("filter"))
 
 
+def repeated_bits(digests: DataFrame, bits: int) -> DataFrame:
+    """The filter's bits hit more than once, packed."""
+    hits = digests.select(F.explode(F.array(*_slots(F.col("digest"), bits))).alias("slot"))
+    return packed_bits(hits.groupBy("slot").count().where("count > 1"), bits)
+
+
+def is_set(slot: Column, bit_filter: Column) -> Column:
+    """Whether the packed bit of that number is set."""
+    return F.bit_get(F.get(bit_filter, (slot / 64).cast("int")), (slot % 64).cast("int")) == 1
+
+
 def _may_repeat(digest: Column, bit_filter: Column, bits: int) -> Column:
     """False only for digests that occur once."""
-    first, second = (
-        F.bit_get(F.get(bit_filter, (slot / 64).cast("int")), (slot % 64).cast("int")) == 1
-        for slot in _slots(digest, bits)
-    )
+    first, second = (is_set(slot, bit_filter) for slot in _slots(digest, bits))
     return first & second
 
 

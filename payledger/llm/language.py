@@ -14,12 +14,13 @@ labelled like any; rows repeated in full get the same answer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -155,10 +156,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        values = texts.tolist()
-        parts = [shared.value.predict(values[a:b]) for a, b in chunks(values, rows=AT_ONCE)]
-        return pd.DataFrame({"lang_pred": [x for p in parts for x in p[0]], "score": [x for p in parts for x in p[1]]})
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            values = texts.tolist()
+            parts = [shared.value.predict(values[a:b]) for a, b in chunks(values, rows=AT_ONCE)]
+            yield pd.DataFrame({"lang_pred": [x for p in parts for x in p[0]], "score": [x for p in parts for x in p[1]]})
+        # Workers live on: Arrow's idle memory goes back to the machine.
+        pa.default_memory_pool().release_unused()
 
     found = documents.select(F.struct("*").alias("row"), predict(F.col(text_col)).alias("found"))
     return found.select("row", "found.lang_pred", "found.score")

@@ -36,8 +36,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.llm.components import connected_components
+from payledger.llm.exact_copies import is_set, packed_bits
 from payledger.llm.scratch import discard, written
-from payledger.llm.words import chunks, mix, split_words, window_hashes, word_hashes
+from payledger.llm.words import chunks, mix, portions, split_words, window_hashes, word_hashes
 
 SHINGLE = 5
 #: Samples drawn from a text, those of a band, and how often all samples are shared out among bands anew.
@@ -49,6 +50,8 @@ TERMS = 1 << 20
 LEAST_IDF = 0.8
 #: Texts compared with others at once, and those that they are compared with.
 ASKING, ASKED = 128, 512
+#: Bits of the filters that keep rows without a match out of a shuffle: a few for each match, up to 16 MiB. Fuller filters let more rows through.
+BITS_PER_KEY, MAX_BITS = 32, 1 << 27
 _COUNTERS = 4096
 _DRAWS = 1 << 16
 _SHARES = np.stack([np.random.Generator(np.random.PCG64(5 + i)).permutation(SAMPLES) for i in range(SHARINGS)])
@@ -85,7 +88,7 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters, rows = np.zeros(TERMS, dtype=np.int64), 0
-        for batch in batches:
+        for batch in portions(batches):
             values = batch.column(0).to_pylist()
             rows += len(values)
             for begin, end in chunks(values):
@@ -158,6 +161,13 @@ def _similar(rows: pd.DataFrame, asking: np.ndarray, threshold: float) -> np.nda
     return labels
 
 
+def _matched(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """An inner join by ``key`` that shuffles few rows without a match; ``keys`` is a written table."""
+    bits = min(MAX_BITS, max(1 << 12, 1 << (keys.count() * BITS_PER_KEY).bit_length()))
+    slot = F.pmod(F.col(key), F.lit(bits))
+    return rows.where(is_set(slot, packed_bits(keys.select(slot.alias("slot")), bits).scalar())).join(keys, key)
+
+
 def near_copy_classes(documents: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each document: ``id_col``, class_id (the smallest id among its near copies and itself) and kept (it stands for the class)."""
     return _placed_classes(documents, threshold, id_col, text_col).select(F.col("id").alias(id_col), "class_id", "kept")
@@ -172,7 +182,7 @@ def _placed_classes(documents: DataFrame, threshold: float, id_col: str, text_co
     idf = documents.sparkSession.sparkContext.broadcast(_inverse_frequencies(texts))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             values = batch.column(2).to_pylist()
             for begin, end in chunks(values):
                 shingles, counts, first = _shingles(values[begin:end])
@@ -187,7 +197,7 @@ def _placed_classes(documents: DataFrame, threshold: float, id_col: str, text_co
     discard(signed)
     met = distinct.select("node", F.explode("bands").alias("band"))
     buckets = written(met.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("lead")).where("n > 1"), "shared-bands")
-    shared = written(met.join(buckets, "band").select("node", "lead", "n"), "candidates")
+    shared = written(_matched(met, buckets, "band").select("node", "lead", "n"), "candidates")
     groups = connected_components(shared.select(F.col("node").alias("a"), F.col("lead").alias("b"))).withColumnRenamed("component", "group")
     members = written(
         groups.join(shared.groupBy("node").agg(F.sum("n").alias("met")), "node")
@@ -195,7 +205,7 @@ def _placed_classes(documents: DataFrame, threshold: float, id_col: str, text_co
     discard(distinct, buckets, shared)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             values = batch.column(3).to_pylist()
             for begin, end in chunks(values):
                 shingles, counts, first = _shingles(values[begin:end])
@@ -207,7 +217,7 @@ def _placed_classes(documents: DataFrame, threshold: float, id_col: str, text_co
                     names=["group", "met", "node", "terms", "weights"])
 
     weighed = written(
-        texts.select("place", "node", "text").join(members, "place").select("group", "met", "node", "text")
+        _matched(texts.select("place", "node", "text"), members, "place").select("group", "met", "node", "text")
         .mapInArrow(weigh, "group long, met long, node long, terms binary, weights binary").dropDuplicates(["node"]), "group-texts")
     links = _verified_links(weighed, threshold)
     classes = written(connected_components(links), "text-classes")

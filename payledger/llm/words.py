@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 #: Bytes of text handled at once; one longer text makes a chunk of its own.
 CHUNK_BYTES = 1 << 19
@@ -45,6 +46,14 @@ def chunks(texts: list[str | None], limit: int = CHUNK_BYTES, rows: int | None =
         yield begin, len(texts)
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller ones; in the end Arrow's idle memory goes back to the machine, as workers live on."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, rows):
+            yield batch.slice(begin, rows)
+    pa.default_memory_pool().release_unused()
+
+
 def split_words(texts: list[str | None]) -> Words:
     """Split every text; null has no words."""
     encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
