@@ -113,10 +113,12 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """About ``per_language`` texts of each language, chosen by a hash of the text."""
-    counts = labelled.groupBy("lang").count().withColumn("share", F.lit(float(per_language)) / F.col("count"))
+    """About ``per_language`` distinct texts of each language, chosen by a hash of the text, however often they are repeated."""
+    distinct = F.greatest(F.approx_count_distinct(F.xxhash64("text")), F.lit(1))
+    counts = labelled.groupBy("lang").agg((F.lit(float(per_language)) / distinct).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    return labelled.join(F.broadcast(counts.select("lang", "share")), "lang").where(draw < F.col("share")).select("lang", "text")
+    drawn = labelled.join(F.broadcast(counts), "lang").where(draw < F.col("share"))
+    return drawn.select("lang", "text").dropDuplicates()
 
 
 def fit_language_model(

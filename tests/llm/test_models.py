@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from payledger.llm import byte_pairs, lattice, text_likelihood
-from payledger.llm.language import fit_language_model, identify_languages
+from payledger.llm.language import _sample, fit_language_model, identify_languages
 from payledger.llm.page_text import main_text
 from payledger.llm.text_likelihood import score_texts
 
@@ -54,6 +54,13 @@ def test_languages(spark):
     assert {r.lang_pred for r in identify_languages(asked, nothing).collect()} == {"und"}
 
 
+def test_language_sample_ignores_how_often_a_text_is_repeated(spark):
+    texts = ["again and again"] * 5000 + [f"text number {i}" for i in range(400)]
+    rows = spark.createDataFrame([("en", t) for t in texts], "lang string, text string")
+    drawn = [r.text for r in _sample(rows, 200).collect()]
+    assert len(set(drawn)) == len(drawn) and 140 <= len(drawn) <= 260
+
+
 def test_page_text():
     body = "A first sentence, long enough to be text. It says R&amp;D.<p>A second   one,\nwith more words in it."
     page = f"""<html><head><title>T</title><style>p{{}}</style></head><body><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
