@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payledger.llm.perfect_hash import PerfectHash
+from payledger.llm.scratch import small_batches
 from payledger.llm.words import chunks, hash_strings, portions, span_hasher
 
 #: How the rank files' vocabularies cut text; ``cut_pieces`` does the same.
@@ -183,6 +184,7 @@ def read_ranks(path: str) -> bytes:
 
 def encode_texts(documents: DataFrame, rank_file: bytes, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """Add the token ids of each text as an array."""
+    small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(rank_file)
     schema = T.StructType([f for f in documents.schema if f.name != ids_col] + [T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
     place = documents.columns.index(text_col)

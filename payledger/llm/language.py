@@ -26,7 +26,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payledger.llm.scratch import written
+from payledger.llm.scratch import small_batches, written
 from payledger.llm.words import chunks
 
 #: Language families by ISO 639-1 code. A code not listed is a family of its own.
@@ -47,7 +47,7 @@ _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in cod
 SAMPLE_PER_LANGUAGE = 1000
 FEATURES = 4096
 #: Texts whose features are held at once.
-AT_ONCE = 256
+AT_ONCE = 64
 UNKNOWN = "und"
 
 _FOLD = np.full(256, 32, dtype=np.uint64)
@@ -131,6 +131,7 @@ def fit_language_model(
         values = texts.tolist()
         return pd.Series([row for a, b in chunks(values, rows=AT_ONCE) for row in features(values[a:b])], dtype=object)
 
+    small_batches(documents.sparkSession)
     labelled = documents.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = written(_sample(labelled, per_language).select("lang", vectors("text").alias("features")), "language-sample")
@@ -155,6 +156,7 @@ def fit_language_model(
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """The documents in ``row`` with ``lang_pred`` and ``score`` (0 to 1)."""
+    small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from payledger.llm.components import connected_components
 from payledger.llm.exact_copies import is_set, packed_bits
-from payledger.llm.scratch import discard, written
+from payledger.llm.scratch import discard, small_batches, written
 from payledger.llm.words import chunks, mix, portions, split_words, window_hashes, word_hashes
 
 SHINGLE = 5
@@ -52,6 +52,8 @@ LEAST_IDF = 0.8
 ASKING, ASKED = 128, 512
 #: Bits of the filters that keep rows without a match out of a shuffle: a few for each match, up to 16 MiB. Fuller filters let more rows through.
 BITS_PER_KEY, MAX_BITS = 32, 1 << 27
+#: Characters of text whose shingles are held at once; one longer text makes a chunk of its own.
+AT_ONCE = 1 << 18
 _COUNTERS = 4096
 _DRAWS = 1 << 16
 _SHARES = np.stack([np.random.Generator(np.random.PCG64(5 + i)).permutation(SAMPLES) for i in range(SHARINGS)])
@@ -91,8 +93,8 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
         for batch in portions(batches):
             values = batch.column(0).to_pylist()
             rows += len(values)
-            for begin, end in chunks(values):
-                counters += np.bincount(_slot(_shingles(values[begin:end])[0]), minlength=TERMS)
+            for begin, end in chunks(values, AT_ONCE):
+                np.add.at(counters, _slot(_shingles(values[begin:end])[0]), 1)
         parts = counters.astype(np.int32).reshape(-1, _COUNTERS)
         if rows:
             yield pa.RecordBatch.from_arrays(
@@ -175,6 +177,7 @@ def near_copy_classes(documents: DataFrame, threshold: float = 0.8, id_col: str
 
 def _placed_classes(documents: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
     """For each document: id, place (the hash of its id and text), class_id and kept."""
+    small_batches(documents.sparkSession)
     place = F.xxhash64(id_col, text_col)
     has_words = F.coalesce(F.col(text_col), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     texts = documents.select(
@@ -184,7 +187,7 @@ def _placed_classes(documents: DataFrame, threshold: float, id_col: str, text_co
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             values = batch.column(2).to_pylist()
-            for begin, end in chunks(values):
+            for begin, end in chunks(values, AT_ONCE):
                 shingles, counts, first = _shingles(values[begin:end])
                 full = np.flatnonzero(np.diff(first))
                 keys = _draw(shingles, counts * idf.value[_slot(shingles)], np.append(first[full], first[-1])) if len(full) else np.zeros((0, BANDS), np.uint64)
@@ -207,7 +210,7 @@ def _placed_classes(documents: DataFrame, threshold: float, id_col: str, text_co
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             values = batch.column(3).to_pylist()
-            for begin, end in chunks(values):
+            for begin, end in chunks(values, AT_ONCE):
                 shingles, counts, first = _shingles(values[begin:end])
                 terms, weights = (shingles >> np.uint64(32)).astype(np.uint32), (counts * idf.value[_slot(shingles)]).astype(np.float32)
                 cut = list(zip(first[:-1].tolist(), first[1:].tolist(), strict=True))

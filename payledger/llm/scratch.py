@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payledger.session import fresh_path
 
+#: Bytes of rows that Spark hands to a Python worker at once.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -17,6 +21,15 @@ def _place(spark: SparkSession, path: str):
     return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let texts travel to Python workers ``BATCH_BYTES`` at a time, unless the session has its own limit.
+
+    Spark's default of 64 MiB is held several times over by each running task, by Spark and by its worker.
+    """
+    if _BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and return it read back.
 
