@@ -33,7 +33,7 @@ from payledger.llm.words import Words, chunks, split_words, word_hashes
 
 #: Most frequent values of the class column that get a model; the others share one more.
 MAX_CLASSES = 7
-#: Words whose terms are sent to all tasks.
+#: Words whose terms are sent to all tasks, at most.
 FREQUENT = 50_000
 #: Taken off the count of each distinct word, for words not seen.
 DISCOUNT = 0.75
@@ -87,6 +87,18 @@ def _fit_pieces(words: DataFrame, pieces: list[bytes], weights: np.ndarray, clas
     return fitted
 
 
+def _most_frequent(terms: DataFrame, most: int) -> DataFrame:
+    """Words above a count that at most ``most`` words reach; no task sends more rows than belong to the result.
+
+    The count is found from a histogram whose steps grow by 2%, so that it has some thousand rows at any size.
+    """
+    step = F.floor(F.log(F.col("total") + 1) * 50)
+    steps = sorted(terms.groupBy(step.alias("step")).count().collect(), reverse=True)
+    reached = np.cumsum([n for _, n in steps])
+    taken = int(np.searchsorted(reached, most, side="right"))
+    return terms.where(step >= steps[taken - 1][0]) if taken else terms.limit(0)
+
+
 def score_texts(
     documents: DataFrame, learn_from: str, pieces: list[bytes], weights: np.ndarray,
     id_col: str = "doc_id", text_col: str = "text", class_col: str = "lang",
@@ -129,7 +141,7 @@ def score_texts(
             yield pd.DataFrame({"word": batch["word"], "total": known.sum(axis=1).astype(np.int64), "terms": list(terms)})
 
     terms = written(words.mapInPandas(add_terms, "word binary, total long, terms array<float>"), "word-terms")
-    frequent = terms.orderBy(F.desc("total"), "word").limit(FREQUENT).toPandas()
+    frequent = _most_frequent(terms, FREQUENT).toPandas()
     with np.errstate(divide="ignore"):
         end_terms = np.concatenate((
             [np.log10(ends.sum() + 1) - base_total, float(ends.sum() > 0)], np.log10(np.maximum(ends, 0.5) / np.maximum(sizes, 1))))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from payledger.llm import byte_pairs, lattice, text_likelihood
 from payledger.llm.language import _sample, fit_language_model, identify_languages
 from payledger.llm.page_text import main_text
-from payledger.llm.text_likelihood import score_texts
+from payledger.llm.text_likelihood import _most_frequent, score_texts
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +61,17 @@ def test_language_sample_ignores_how_often_a_text_is_repeated(spark):
     assert len(set(drawn)) == len(drawn) and 140 <= len(drawn) <= 260
 
 
+def test_most_frequent_words_are_cut_at_a_count(spark):
+    rows = [(f"w{i}".encode(), 10_000 // (i + 1)) for i in range(2000)]
+    terms = spark.createDataFrame(rows, "word binary, total long")
+    for most in (0, 1, 50, 1999, 2000, 5000):
+        got = {r.total for r in _most_frequent(terms, most).collect()}
+        count = _most_frequent(terms, most).count()
+        assert count <= most and (count == 2000 if most >= 2000 else count >= 0.5 * most)
+        assert not got or min(got) > max((n for _, n in rows if n not in got), default=-1)
+    assert _most_frequent(terms.where("false"), 10).count() == 0
+
+
 def test_page_text():
     body = "A first sentence, long enough to be text. It says R&amp;D.<p>A second   one,\nwith more words in it."
     page = f"""<html><head><title>T</title><style>p{{}}</style></head><body><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
