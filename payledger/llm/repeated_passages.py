@@ -11,8 +11,9 @@ Parts travel packed: one row holds those that a chunk of texts has in one range
 of hashes. A part that a chunk holds several times moves once, whatever the
 number of its places, so that a passage in a third of all texts overloads no
 task. From the second level on the range is that of the smallest shorter part
-inside, so that neighbours travel together. There is a range for each of
-``spark.sql.shuffle.partitions``; give that in proportion to the corpus.
+inside, so that neighbours travel together. There is a range for each
+``RANGE_BYTES`` of text, and at least one for each of
+``spark.sql.shuffle.partitions``, so that a task stays as small in a large corpus.
 
 Defined cases: a null text has no words and gives an empty text; texts shorter
 than a window stay; a row repeated in full repeats all of its windows.
@@ -34,6 +35,8 @@ from payledger.llm.words import Words, chunks, mix, split_words, window_hashes,
 WINDOW = 35
 #: Shortest part that is looked for.
 FIRST_PART = 8
+#: Bytes of text whose parts share a range of hashes, about.
+RANGE_BYTES = 64 << 20
 _PLACE, _SEVERAL, _SURE = 0, 1, 2
 _PACKED = "bucket int, hashes binary, keys binary, starts binary, states binary"
 
@@ -160,11 +163,15 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW, text_col:
     columns = [F.col(f"`{c}`") for c in documents.columns if c != text_col]
     texts = documents.select(
         F.xxhash64(*documents.columns).alias("key"), F.struct(*columns).alias("row"), F.col(text_col).alias("text"))
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.sum(F.octet_length(text_col).cast("long"))).first()[0] or 0
+    buckets = max(partitions, -(-size // RANGE_BYTES))
     marks, before = None, None
     for length in part_lengths(window):
         rows = texts if marks is None else texts.join(marks, "key")
         packed = rows.mapInArrow(_pack(window, length, before, buckets), _PACKED)
+        if buckets > partitions:
+            packed = packed.repartition(buckets, "bucket")
         found = packed.groupBy("bucket").applyInPandas(_match, "key long, starts binary")
         marks, before = found.groupBy("key").agg(F.collect_list("starts").alias("marks")), length
 

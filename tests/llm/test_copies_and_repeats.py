@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from payledger.llm import repeated_passages
 from payledger.llm.exact_copies import copy_groups, drop_copies
 from payledger.llm.repeated_lines import drop_repeated_lines
 from payledger.llm.repeated_passages import drop_repeated_passages, part_lengths
@@ -56,10 +57,12 @@ def test_repeated_lines_replace_columns_of_the_same_names(spark):
     assert (out[2].text, out[2].n_lines, out[2].n_lines_removed, out[2].starts) == ("d" * 100_000, 4, 3, 8)
 
 
-@pytest.mark.parametrize("window", [5, 35])
-def test_passages_match_brute_force(spark, window):
+@pytest.mark.parametrize("window, range_bytes", [(5, 1 << 26), (35, 1 << 26), (35, 2000)])
+def test_passages_match_brute_force(spark, monkeypatch, window, range_bytes):
     import random
 
+    monkeypatch.setattr(repeated_passages, "RANGE_BYTES", range_bytes)
+
     rng = random.Random(3)
     shared = [" ".join(rng.choice("abcdefgh") for _ in range(n)) for n in (window - 1, window, window + 7, 3 * window)]
     texts = [None, "", "one", "z " * 200] + [
