@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from payledger.plans import ledger, listing, weekly
+from payledger.session import shared_folder
 from tests.helpers import as_multiset
 
 
@@ -26,6 +29,14 @@ def test_invalid_windows_are_set_aside(spark, data_root, tmp_folder):
     assert invalid and as_multiset(spark.read.parquet(path).collect()) == as_multiset(invalid)
 
 
+def test_invalid_windows_are_set_aside_without_a_path(spark, data_root):
+    kept = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(kept.glob("invalid_windows-*"))
+    checked = listing.window_bounds_check(spark, str(data_root / "sf0.001"))
+    (new,) = set(kept.glob("invalid_windows-*")) - before
+    assert spark.read.parquet(str(new)).count() == checked.where("not valid").count() > 0
+
+
 def test_rolled_sheet(spark, data_root, tmp_folder):
     folder, path = str(data_root / "sf0.001"), str(tmp_folder / "sheet")
     steps = weekly.weekly_roll_forward_year(spark, folder, sheet_out=path).orderBy("step").collect()
