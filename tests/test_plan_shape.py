@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from payledger.plans import ledger
 
 
-def _plan(df) -> str:
+def _plan(df, mode="formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -37,3 +38,15 @@ def test_merchandise_type_is_tested_by_the_scan(spark, data_root):
     for job in (ledger.merch_type_filter, ledger.ledger_filter, ledger.vendor_window_totals):
         pushed = _plan(job(spark, str(data_root / "sf0.001"))).split("PushedFilters: ")[1].splitlines()[0]
         assert "EqualTo(merchType,Merch)" in pushed, job.__name__
+
+
+def test_generated_methods_are_short_enough_to_be_compiled(spark, data_root):
+    # The JVM only interprets methods of more than 8000 bytes, which takes many times as long.
+    for job in (ledger.nonzero_amount_filter, ledger.ledger_filter):
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            code = _plan(job(spark, str(data_root / "sf0.001")), "codegen")
+        finally:
+            spark.conf.unset("spark.sql.adaptive.enabled")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+        assert sizes and max(sizes) < 8000, job.__name__
