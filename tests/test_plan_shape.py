@@ -42,7 +42,7 @@ def test_merchandise_type_is_tested_by_the_scan(spark, data_root):
 
 def test_generated_methods_are_short_enough_to_be_compiled(spark, data_root):
     # The JVM only interprets methods of more than 8000 bytes, which takes many times as long.
-    for job in (ledger.nonzero_amount_filter, ledger.ledger_filter, ledger.payment_timing):
+    for job in (ledger.nonzero_amount_filter, ledger.ledger_filter, ledger.payable_aging, ledger.payment_timing):
         spark.conf.set("spark.sql.adaptive.enabled", "false")
         try:
             code = _plan(job(spark, str(data_root / "sf0.001")), "codegen")
