@@ -1,7 +1,9 @@
 """Payments worth a second look: made twice, or far above what the vendor usually gets.
 
 Vendors are told apart as people read their names: case, outer white space and
-Unicode composition don't count (an ICU collation). Lines are counted per day
+Unicode composition don't count (an ICU collation). Only distinct spellings are
+compared that way, since it takes long; lines go by the first spelling of their
+vendor, as plain text. Lines are counted per day
 or per amount before any ordered window, so a vendor with a third of all
 payments never meets in one task line by line.
 """
@@ -27,6 +29,7 @@ from payledger.operators.filters import amount_value
 from payledger.operators.names import NAME_COLLATION
 from payledger.operators.periods import classified_lines
 from payledger.operators.validate import require_all
+from payledger.plans.tables import keep_table
 
 #: Payments of one run lie at most this many days apart.
 RUN_GAP_DAYS = 14
@@ -40,13 +43,21 @@ def vendor_key(name: Column | str) -> Column:
 
 
 def payment_lines(df: DataFrame, rules: RuleSet | None = None) -> DataFrame:
-    """Lines of class payment with a vendor and a non-zero amount: key, Name, Num, posting_date, amount."""
+    """Lines of class payment with a vendor and a non-zero amount: key, Name, Num, posting_date, amount.
+
+    ``key`` is the first of the vendor's spellings. The lines are kept as a
+    table in the shared folder, so that the ledger's text is parsed once,
+    however often they are read.
+    """
     require_all(df, ["Date", "Amount", "Account", "Type", "Name", "Num"])
     typed = df.select(
         null_tokens_to_null("Name").alias("Name"), null_tokens_to_null("Num").alias("Num"), parse_posting_date("Date").alias("posting_date"),
         amount_value(df, "Amount").alias("amount"), account_code("Account").alias("account_code"), canonical_type("Type").alias("type_canonical"))
     paid = typed.where((classify("account_code", "type_canonical", rules) == "payment") & F.col("Name").isNotNull() & (F.col("amount") != 0))
-    return paid.select(vendor_key("Name").alias("key"), "Name", "Num", "posting_date", "amount")
+    paid = keep_table(paid.select("Name", "Num", "posting_date", "amount"), "payment_lines")
+    spellings = paid.select("Name").distinct().withColumn("read_as", vendor_key("Name"))
+    vendors = spellings.groupBy("read_as").agg(F.min("Name").alias("key"))
+    return paid.join(spellings.join(vendors, "read_as").select("Name", "key"), "Name").select("key", "Name", "Num", "posting_date", "amount")
 
 
 def double_payments(df: DataFrame, gap_days: int = RUN_GAP_DAYS) -> DataFrame:

@@ -145,3 +145,9 @@ def test_payment_timing_and_aging_settle_the_oldest_first(spark):
         assert list(row)[1:6] == [*brackets, sum(brackets)]
         total = sum(amount_of(r) for r in rows if r["Name"] == vendor and day_of(r) and amount_of(r))
         assert row.open_total - row.unapplied_credit == total and 0 in (row.open_total, row.unapplied_credit)
+
+
+def test_ledger_text_is_parsed_once(spark, rows):
+    for report in (unusual_payments,):
+        plan = report(ledger_rows(spark, rows))._jdf.queryExecution().optimizedPlan().toString()
+        assert "posting_date#" in plan and "Amount#" not in plan
