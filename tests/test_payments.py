@@ -148,6 +148,6 @@ def test_payment_timing_and_aging_settle_the_oldest_first(spark):
 
 
 def test_ledger_text_is_parsed_once(spark, rows):
-    for report in (unusual_payments,):
+    for report in (double_payments, unusual_payments):
         plan = report(ledger_rows(spark, rows))._jdf.queryExecution().optimizedPlan().toString()
         assert "posting_date#" in plan and "Amount#" not in plan
