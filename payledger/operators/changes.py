@@ -11,9 +11,11 @@ identities whose counts or totals differ:
 - ``earlier``: only in the newer one, dated before the older one's first
   day, so that the older one could not hold it.
 
-Both extracts are read in one scan and compared in one aggregation keyed by
-the identity (a partial then final hash aggregate, nulls equal to nulls), so
-no join and no per-line pairing is needed.
+Both extracts are compared in one aggregation keyed by the identity (nulls
+equal to nulls), so no join and no per-line pairing is needed. Nearly every
+line has an identity of its own: lines are therefore dealt out by identity
+before they are totalled, to more tasks the more lines there are, and a task
+holds the same number of identities whatever the size of the extracts.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ from payledger.operators.filters import amount_value
 from payledger.operators.validate import require_all
 from payledger.sources.snapshots import catalog
 
+#: Lines, on average, whose identities one task holds.
+LINES_PER_TASK = 250_000
+
+
 def previous_extract(listing: DataFrame, newest: str, min_gap: datetime.timedelta = datetime.timedelta(days=7)) -> str:
     """The latest qualifying extract stamped at least ``min_gap`` before ``newest``.
 
@@ -64,9 +70,9 @@ def extract_changes(
     pair = lines.where(F.col(source_col).isin(older, newer))
     is_new = F.col(source_col) == newer
     posted = parse_posting_date(date_col)
-    first_day = pair.where(~is_new).agg(F.min(posted)).first()[0]
+    first_day, count = pair.agg(F.min(F.when(~is_new, posted)), F.count(F.lit(1))).first()
     amount = F.coalesce(amount_value(pair, amount_col), F.lit(0).cast(AMOUNT_TYPE))
-    compared = pair.groupBy(*keys).agg(
+    compared = pair.repartition(1 + count // LINES_PER_TASK, *keys).groupBy(*keys).agg(
         F.count_if(~is_new).alias("old_lines"),
         F.count_if(is_new).alias("new_lines"),
         F.coalesce(F.sum(F.when(~is_new, amount)), F.lit(0)).cast(TOTAL_TYPE).alias("old_amount"),

@@ -6,6 +6,7 @@ import datetime
 
 import pytest
 
+from payledger.operators import changes
 from payledger.operators.changes import extract_changes, previous_extract
 from tests.helpers import ledger_rows
 
@@ -50,3 +51,11 @@ def test_lines_before_the_older_extract_are_not_new(spark):
     ]
     got = {r.Num: r.status for r in extract_changes(ledger_rows(spark, rows), OLD, NEW).collect()}
     assert got == {"long ago": "earlier", "late": "new", "unreadable": "new"}
+
+
+def test_more_lines_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(changes, "LINES_PER_TASK", 10)
+    rows = [_line(source, f"{n}", "1") for n in range(45) for source in (OLD, NEW)] + [_line(NEW, "44", "1"), _line(NEW, "x", "1")]
+    got = extract_changes(ledger_rows(spark, rows), OLD, NEW)
+    assert {(r.Num, r.status) for r in got.collect()} == {("44", "changed"), ("x", "new")}
+    assert got.rdd.getNumPartitions() == 10
