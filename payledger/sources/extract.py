@@ -25,6 +25,9 @@ CARET = "^"
 # Folder entries worth listing when looking for extracts; the exact name
 # pattern is checked afterwards.
 EXTRACT_GLOB = "AP_Analysis_Report_*"
+# Lines of one written file. Quoted line breaks let only one task read a file,
+# so large tables are written as many files.
+LINES_PER_FILE = 500_000
 # Reason for setting a line aside that has more fields than its header.
 SURPLUS_FIELDS = "surplus_fields"
 _RAW = "text of a line with another field count"
@@ -114,12 +117,15 @@ def split_extract(
         *[F.when(~aside, F.col(f"`{c}`")).alias(c) for c in columns], "raw_line", F.when(aside, SURPLUS_FIELDS).alias("reject_reason"))
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
+def write_delimited(
+    df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists", lines_per_file: int = LINES_PER_FILE
+) -> None:
     """Write a table as delimited text with a header, values exactly as they are.
 
     Outer spaces are kept; values holding the separator, a quote or a line
     break are quoted with doubled inner quotes; null is an empty field. Spark
-    writes one part file per partition into the folder ``path``.
+    writes the part files into the folder ``path``, each partition as files of
+    at most ``lines_per_file`` lines.
     """
     (
         df.write.mode(mode)
@@ -130,13 +136,14 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "error
         .option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", lines_per_file)
         .csv(path)
     )
 
 
-def write_extract(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_extract(df: DataFrame, path: str, mode: str = "errorifexists", lines_per_file: int = LINES_PER_FILE) -> None:
     """Write ledger lines as a ``^``-delimited extract."""
-    write_delimited(df, path, CARET, mode)
+    write_delimited(df, path, CARET, mode, lines_per_file)
 
 
 def read_delimited_strings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

@@ -220,3 +220,14 @@ def test_impossible_stamp_fails_whatever_is_asked(spark):
     for use in (lambda df: df.count(), lambda df: df.select("path").collect()):
         with pytest.raises(Exception, match="impossible extract stamp"):
             use(catalog(listing))
+
+
+def test_large_extracts_are_written_as_many_files(spark, tmp_folder):
+    from payledger.sources import write_extract
+    from payledger.sources.extract import read_extract
+
+    # Made-up lines, some with a quoted line break.
+    lines = spark.createDataFrame([(f"{n}", "two\nlines" if n % 3 else "one") for n in range(10)], "Num string, Memo string")
+    write_extract(lines.coalesce(1), str(tmp_folder / "extract"), lines_per_file=4)
+    assert len(list((tmp_folder / "extract").glob("part-*.csv"))) == 3
+    assert sorted(read_extract(spark, str(tmp_folder / "extract")).collect()) == sorted(lines.collect())
