@@ -231,3 +231,13 @@ def test_large_extracts_are_written_as_many_files(spark, tmp_folder):
     write_extract(lines.coalesce(1), str(tmp_folder / "extract"), lines_per_file=4)
     assert len(list((tmp_folder / "extract").glob("part-*.csv"))) == 3
     assert sorted(read_extract(spark, str(tmp_folder / "extract")).collect()) == sorted(lines.collect())
+
+
+def test_an_export_of_many_files_reads_back_whole(spark, tmp_folder):
+    from payledger.sources import write_delimited
+    from payledger.sources.extract import read_delimited_strings
+
+    lines = spark.range(10).selectExpr("cast(id as string) as Num", "' a, b ' as Memo")
+    write_delimited(lines.coalesce(1), str(tmp_folder / "export"), lines_per_file=4)
+    assert len(list((tmp_folder / "export").glob("part-*.csv"))) == 3
+    assert sorted(read_delimited_strings(spark, str(tmp_folder / "export")).collect()) == sorted(lines.collect())
