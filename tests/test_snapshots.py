@@ -241,3 +241,15 @@ def test_an_export_of_many_files_reads_back_whole(spark, tmp_folder):
     write_delimited(lines.coalesce(1), str(tmp_folder / "export"), lines_per_file=4)
     assert len(list((tmp_folder / "export").glob("part-*.csv"))) == 3
     assert sorted(read_delimited_strings(spark, str(tmp_folder / "export")).collect()) == sorted(lines.collect())
+
+
+def test_the_newest_extract_is_loaded_from_many_files(spark, tmp_folder):
+    from payledger.sources import write_extract
+    from payledger.sources.extract import load_latest_extract
+
+    name = "AP_Analysis_Report_20250825_060000.csv"
+    lines = spark.range(10).selectExpr("cast(id as string) as Num", "'m' as Memo")
+    write_extract(lines.coalesce(1), str(tmp_folder / name), lines_per_file=4)
+    loaded, chosen = load_latest_extract(spark, str(tmp_folder), part_folders=True)
+    assert chosen == name and loaded.rdd.getNumPartitions() <= len(list((tmp_folder / name).glob("part-*.csv"))) == 3
+    assert sorted(loaded.collect()) == sorted(lines.collect())
