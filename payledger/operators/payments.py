@@ -25,7 +25,7 @@ from payledger.functions.cleansing import (
     strip_ws,
 )
 from payledger.functions.rules import classify
-from payledger.operators.filters import amount_value
+from payledger.operators.filters import amount_value, parsed_once
 from payledger.operators.names import NAME_COLLATION
 from payledger.operators.periods import classified_lines
 from payledger.operators.validate import require_all
@@ -42,19 +42,26 @@ def vendor_key(name: Column | str) -> Column:
     return F.collate(strip_ws(name), NAME_COLLATION)
 
 
+def parsed_payments(df: DataFrame, rules: RuleSet | None = None) -> DataFrame:
+    """Lines of class payment with a vendor and a non-zero amount: Name, Num, posting_date, amount."""
+    require_all(df, ["Date", "Amount", "Account", "Type", "Name", "Num"])
+    raw = ["Name", "Num", "Date", "Amount"]
+    typed = df.select(*raw, account_code("Account").alias("account_code"), canonical_type("Type").alias("type_canonical"))
+    classed = parsed_once(typed.select(*raw, classify("account_code", "type_canonical", rules).alias("line_class")))
+    # Only payments have their dates and amounts parsed.
+    return classed.where(F.col("line_class") == "payment").select(
+        null_tokens_to_null("Name").alias("Name"), null_tokens_to_null("Num").alias("Num"),
+        parse_posting_date("Date").alias("posting_date"), amount_value(df, "Amount").alias("amount"),
+    ).where(F.col("Name").isNotNull() & (F.col("amount") != 0))
+
+
 def payment_lines(df: DataFrame, rules: RuleSet | None = None) -> DataFrame:
-    """Lines of class payment with a vendor and a non-zero amount: key, Name, Num, posting_date, amount.
+    """The parsed payments with ``key``, the first of the vendor's spellings.
 
-    ``key`` is the first of the vendor's spellings. The lines are kept as a
-    table in the shared folder, so that the ledger's text is parsed once,
-    however often they are read.
+    They are kept as a table in the shared folder, so that the ledger's text
+    is parsed once, however often they are read.
     """
-    require_all(df, ["Date", "Amount", "Account", "Type", "Name", "Num"])
-    typed = df.select(
-        null_tokens_to_null("Name").alias("Name"), null_tokens_to_null("Num").alias("Num"), parse_posting_date("Date").alias("posting_date"),
-        amount_value(df, "Amount").alias("amount"), account_code("Account").alias("account_code"), canonical_type("Type").alias("type_canonical"))
-    paid = typed.where((classify("account_code", "type_canonical", rules) == "payment") & F.col("Name").isNotNull() & (F.col("amount") != 0))
-    paid = keep_table(paid.select("Name", "Num", "posting_date", "amount"), "payment_lines")
+    paid = keep_table(parsed_payments(df, rules), "payment_lines")
     spellings = paid.select("Name").distinct().withColumn("read_as", vendor_key("Name"))
     vendors = spellings.groupBy("read_as").agg(F.min("Name").alias("key"))
     return paid.join(spellings.join(vendors, "read_as").select("Name", "key"), "Name").select("key", "Name", "Num", "posting_date", "amount")

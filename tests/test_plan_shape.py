@@ -6,6 +6,7 @@ import contextlib
 import io
 import re
 
+from payledger.operators.payments import parsed_payments
 from payledger.plans import ledger
 
 
@@ -50,3 +51,12 @@ def test_generated_methods_are_short_enough_to_be_compiled(spark, data_root):
             spark.conf.unset("spark.sql.adaptive.enabled")
         sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
         assert sizes and max(sizes) < 8000, job.__name__
+
+
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_payments_are_told_apart_by_one_reading_of_their_type(spark, data_root):
+    plan = _optimized(parsed_payments(ledger.ledger_lines(spark, str(data_root / "sf0.001"))))
+    assert plan.count("translate(lower(") == 1
