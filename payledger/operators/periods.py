@@ -27,7 +27,7 @@ from payledger.functions.cleansing import (
 from payledger.functions.rules import classify, measure
 from payledger.functions.fiscal import period_of_week, report_label
 from payledger.operators.calendar import fiscal_calendar, fiscal_week_labels
-from payledger.operators.filters import amount_value
+from payledger.operators.filters import amount_value, parsed_once
 from payledger.operators.validate import check_windows, require_all
 
 BROADCAST_ROWS = 2_000_000
@@ -53,12 +53,13 @@ def classified_lines(
         amount.alias("amount_value"),
         account_code(account_col).alias("account_code"),
         canonical_type(type_col).alias("type_canonical"),
-    ).where(F.col("Vendor").isNotNull() & F.col("posting_date").isNotNull())
+    )
     # A separate projection: the rule chain reads code and type as columns.
-    return typed.select(
+    classed = typed.select(
         "Vendor", "posting_date", "amount_value",
         classify("account_code", "type_canonical", rules).alias("line_class"),
     )
+    return parsed_once(classed).where(F.col("Vendor").isNotNull() & F.col("posting_date").isNotNull())
 
 
 def _sum_lines(lines: DataFrame, keys: list[str]) -> DataFrame:

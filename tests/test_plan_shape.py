@@ -57,6 +57,12 @@ def _optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_settlement_reports_parse_each_date_once(spark, data_root):
+    for job in (ledger.payment_timing,):
+        # One for each of the two shapes of a date.
+        assert _optimized(job(spark, str(data_root / "sf0.001"))).count("try_make_timestamp_ntz") == 2, job.__name__
+
+
 def test_payments_are_told_apart_by_one_reading_of_their_type(spark, data_root):
     plan = _optimized(parsed_payments(ledger.ledger_lines(spark, str(data_root / "sf0.001"))))
     assert plan.count("translate(lower(") == 1
