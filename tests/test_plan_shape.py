@@ -58,7 +58,7 @@ def _optimized(df) -> str:
 
 
 def test_settlement_reports_parse_each_date_once(spark, data_root):
-    for job in (ledger.payment_timing,):
+    for job in (ledger.payable_aging, ledger.payment_timing):
         # One for each of the two shapes of a date.
         assert _optimized(job(spark, str(data_root / "sf0.001"))).count("try_make_timestamp_ntz") == 2, job.__name__
 
