@@ -74,8 +74,7 @@ def land_latest_extract(
     """Parse the newest extract once and keep it as a table at ``lines_out`` for all reports.
 
     Lines with more fields than the header go to ``rejected_out`` instead of
-    failing the read or losing fields. The file's text is read by one task, as
-    quoted line breaks need; everything after reads the tables in parallel.
+    failing the read or losing fields. A large file is read by many tasks.
     """
     path, _, _ = choose_latest(list_folder(spark, extract_folder, name_glob=EXTRACT_GLOB), include_dirs=part_folders)
     # Written once with both kinds of lines, so the text isn't parsed a second time.

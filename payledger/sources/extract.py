@@ -3,9 +3,8 @@
 Extracts are ``^``-delimited with a header and doubled quotes; every column
 is read as a nullable string (no inference pass), and spreadsheet-style
 missing-value tokens become nulls. Values may hold quoted line breaks, so
-the reader defaults to ``multiLine``; a caller with huge single-file
-extracts and no embedded line breaks can turn it off to let Spark split a
-file across tasks.
+the reader defaults to ``multiLine``, with which Spark reads a file in one
+task; larger files are first cut into records by many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import types as T
 
 from payledger.config import NULL_TOKENS
 from payledger.functions.cleansing import null_tokens_to_null
+from payledger.sources.records import largest_file, read_records
 from payledger.sources.snapshots import choose_latest, list_folder
 
 CARET = "^"
@@ -28,6 +28,8 @@ EXTRACT_GLOB = "AP_Analysis_Report_*"
 # Lines of one written file. Quoted line breaks let only one task read a file,
 # so large tables are written as many files.
 LINES_PER_FILE = 500_000
+# Files up to this size are read by one task each.
+WHOLE_FILE_BYTES = 128 << 20
 # Reason for setting a line aside that has more fields than its header.
 SURPLUS_FIELDS = "surplus_fields"
 _RAW = "text of a line with another field count"
@@ -64,25 +66,31 @@ def read_extract(
 def _parsed_lines(spark: SparkSession, path: str, sep: str, multi_line: bool, mode: str) -> tuple[list[str], DataFrame]:
     """Column names of an extract, and its lines with the text of each whose field count is not the header's."""
     header = spark.read.option("lineSep", "\n").text(path).first()
-    reader = (
-        spark.read.option("sep", sep)
-        .option("header", True)
-        .option("lineSep", "\r\n" if header and header[0].endswith("\r") else "\n")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", mode)
+    line_end = "\r\n" if header and header[0].endswith("\r") else "\n"
+    options = {
+        "sep": sep,
+        "lineSep": line_end,
+        "quote": '"',
+        "escape": '"',
+        "multiLine": str(multi_line).lower(),
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "mode": mode,
         # Fields are only counted when all of them are read.
-        .option("columnPruning", False)
-        .option("columnNameOfCorruptRecord", _RAW)
-    )
+        "columnPruning": "false",
+        "columnNameOfCorruptRecord": _RAW,
+    }
+    reader = spark.read.options(header=True, **options)
     columns = reader.csv(path).columns
     if not columns:
         raise ValueError(f"Extract {path} is empty")
     strings = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, *([_RAW] if mode == "PERMISSIVE" else [])]])
-    lines = reader.schema(strings).csv(path)
+    # Single texts can't be parsed in the mode that drops malformed ones.
+    if multi_line and mode != "DROPMALFORMED" and largest_file(spark, path) > WHOLE_FILE_BYTES:
+        parsed = F.from_csv("value", strings.toDDL(), options)
+        lines = read_records(spark, path, sep, line_end).select(F.inline(F.array(parsed)))
+    else:
+        lines = reader.schema(strings).csv(path)
     return columns, lines if mode == "PERMISSIVE" else lines.withColumn(_RAW, F.lit(None).cast("string"))
 
 

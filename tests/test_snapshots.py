@@ -206,6 +206,31 @@ def test_crlf_extract_keeps_line_breaks_in_values(spark, tmp_folder):
     assert sorted(map(tuple, read_extract(spark, str(path)).collect())) == [("1", "x\r\ny"), ("2", None)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_folder, monkeypatch, line_end):
+    from functools import partial
+    from random import Random
+
+    from payledger.sources import extract
+    from payledger.sources.records import read_records
+
+    # Made-up values, some of them badly quoted on purpose.
+    values = ["", "a", " b ", 'in "ner', '"q ^ q"', f'"two{line_end}lines"', '"say ""x"""', f'"{line_end}""{line_end}^"', '""', f'x{"\r\n".replace(line_end, "") or "\n"}y', f'"{"long " * 20}{line_end}"']
+    draw = Random(7)
+    text = line_end.join(["a^b^c", *("^".join(['"shut" late'] * draw.choice([0, 0, 1]) + draw.choices(values, k=draw.choice([1, 2, 3, 3, 3]))) for _ in range(60)), "", " ", "last"])
+    folder = tmp_folder / "parts"
+    folder.mkdir()
+    for name, end in (("part-0", line_end), ("part-1", f'^"never{line_end}shut')):
+        (folder / name).write_bytes((text + end).encode())
+    whole = extract.split_extract(spark, str(folder))
+    monkeypatch.setattr(extract, "WHOLE_FILE_BYTES", 100)
+    for size in (60, 333):
+        monkeypatch.setattr(extract, "read_records", partial(read_records, piece_bytes=size))
+        pieces = extract.split_extract(spark, str(folder))
+        assert pieces.rdd.getNumPartitions() > 2 * len(text.encode()) // size
+        assert sorted(map(tuple, pieces.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
 def test_relative_folder(spark, extract_folder, monkeypatch):
     import os
 
