@@ -1,9 +1,10 @@
 """What is still owed to vendors, and what was settled when: oldest items first.
 
 Positive amounts are owed and negative ones settle them. Lines are first
-summed per vendor and posting day (a partial and final hash aggregate), so the
-running sums below go over a vendor's days, never over its lines: a vendor
-with a third of the ledger costs no more than its calendar.
+summed (a partial and final hash aggregate): per vendor and age bracket for
+what is owed, per vendor and posting day for what settled when. Running sums go
+over a vendor's days, never over its lines: a vendor with a third of the ledger
+costs no more than its calendar.
 """
 
 from __future__ import annotations
@@ -43,24 +44,26 @@ def payable_aging(df: DataFrame, cut_off: datetime.date = DEFAULT_WINDOW[1], **c
     if day is None:
         raise ValueError(f"The cut-off date {cut_off!r} is not a date")
     lines = classified_lines(df, **columns).where((F.col("line_class") != CLASS_OTHER) & (F.col("posting_date") <= F.lit(day)))
-    vendor = Window.partitionBy("Vendor")
-    running = vendor.orderBy("posting_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    amount, age = F.col("amount_value"), F.datediff(F.lit(day), "posting_date")
     zero = F.lit(0).cast(TOTAL_TYPE)
-    left = _daily(lines).select(
-        "Vendor", "owed", "settled", F.datediff(F.lit(day), "posting_date").alias("age"),
-        (F.sum("owed").over(running) - F.sum("settled").over(vendor)).cast(TOTAL_TYPE).alias("unpaid"),
-    ).withColumn("open", F.least("owed", F.greatest("unpaid", zero)))
-
-    def total(amount: Column) -> Column:
-        return F.sum(amount).cast(TOTAL_TYPE)
-
-    edges = [-1, *AGE_BRACKETS]
-    aged = [
-        total(F.when((F.col("age") > low) & (F.col("age") <= high), F.col("open")).otherwise(zero)).alias(f"days_{low + 1}_{high}")
-        for low, high in zip(edges, AGE_BRACKETS, strict=False)]
-    over = total(F.when(F.col("age") > AGE_BRACKETS[-1], F.col("open")).otherwise(zero)).alias(f"days_over_{AGE_BRACKETS[-1]}")
-    credit = F.greatest(total(F.col("settled")) - total(F.col("owed")), zero).cast(TOTAL_TYPE)
-    return left.groupBy("Vendor").agg(*aged, over, total(F.col("open")).alias("open_total"), credit.alias("unapplied_credit"))
+
+    def total(part: Column) -> Column:
+        return F.coalesce(F.sum(part).cast(TOTAL_TYPE), zero)
+
+    lows = [0, *(last + 1 for last in AGE_BRACKETS)]
+    names = [*(f"days_{low}_{high}" for low, high in zip(lows, AGE_BRACKETS, strict=False)), f"days_over_{AGE_BRACKETS[-1]}"]
+    brackets = [(age >= low) & (age <= high) for low, high in zip(lows, AGE_BRACKETS, strict=False)] + [age >= lows[-1]]
+    sums = lines.groupBy("Vendor").agg(
+        total(F.when(amount < 0, -amount)).alias("settled"),
+        *[total(F.when((amount > 0) & bracket, amount)).alias(name) for name, bracket in zip(names, brackets, strict=True)])
+    # What settles reaches a bracket once all older ones are paid off.
+    left, unpaid = -F.col("settled"), {}
+    for name in reversed(names):
+        left = (left + F.col(name)).cast(TOTAL_TYPE)
+        unpaid[name] = F.greatest(F.least(F.col(name), left), zero)
+    return sums.select(
+        "Vendor", *[unpaid[name].alias(name) for name in names],
+        F.greatest(left, zero).alias("open_total"), F.greatest((-left).cast(TOTAL_TYPE), zero).alias("unapplied_credit"))
 
 
 def payment_timing(df: DataFrame, classes: Sequence[str] = SETTLED_CLASSES, **columns) -> DataFrame:

@@ -63,6 +63,11 @@ def test_settlement_reports_parse_each_date_once(spark, data_root):
         assert _optimized(job(spark, str(data_root / "sf0.001"))).count("try_make_timestamp_ntz") == 2, job.__name__
 
 
+def test_aging_sums_each_vendor_once_and_sorts_no_days(spark, data_root):
+    plan = _optimized(ledger.payable_aging(spark, str(data_root / "sf0.001")))
+    assert "Window" not in plan and plan.count("Aggregate") == 1
+
+
 def test_payments_are_told_apart_by_one_reading_of_their_type(spark, data_root):
     plan = _optimized(parsed_payments(ledger.ledger_lines(spark, str(data_root / "sf0.001"))))
     assert plan.count("translate(lower(") == 1
