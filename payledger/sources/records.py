@@ -53,20 +53,8 @@ def _pieces(spark: SparkSession, path: str, line_end: str, piece_bytes: int) ->
         })
 
 
-def _outline(lines: Iterable[tuple[int, str]], is_open: Callable[[str, bool], bool]) -> tuple[bool, bool, bool, bool]:
-    """Of a piece: does it begin a file, is a value open at its end (begun between records; begun in a value), does that value end."""
-    begins_file = outside = closes = False
-    inside = True
-    for offset, line in lines:
-        begins_file = begins_file or offset == 0
-        if '"' in line:
-            outside, inside = is_open(line, outside), is_open(line, inside)
-            closes = closes or not inside
-    return begins_file, outside, inside, closes
-
-
 def _torn_from(outlines: Iterable[tuple[bool, bool, bool, bool]]) -> list[int | None]:
-    """For each piece, the piece in which the record that it begins inside of began, or None."""
+    """For each outlined piece, the piece in which the record that it begins inside of began, or None."""
     begun: list[int | None] = []
     owner = None
     for index, (begins_file, outside, inside, closes) in enumerate(outlines):
@@ -80,8 +68,21 @@ def _torn_from(outlines: Iterable[tuple[bool, bool, bool, bool]]) -> list[int |
 def read_records(spark: SparkSession, path: str, sep: str, line_end: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Text of each record below the header of each file at ``path``, without its line end; empty lines are left out."""
     is_open = quote_rule(sep)
+
+    # Tasks get these functions whole, so that workers need no copy of this library.
+    def outline(lines: Iterable[tuple[int, str]]) -> Iterator[tuple[bool, bool, bool, bool]]:
+        """Of a piece: does it begin a file, is a value open at its end (begun between records; begun in a value), does that value end."""
+        begins_file = outside = closes = False
+        inside = True
+        for offset, line in lines:
+            begins_file = begins_file or offset == 0
+            if '"' in line:
+                outside, inside = is_open(line, outside), is_open(line, inside)
+                closes = closes or not inside
+        yield begins_file, outside, inside, closes
+
     pieces = _pieces(spark, path, line_end, piece_bytes)
-    begun = [*_torn_from(pieces.mapPartitions(lambda lines: [_outline(lines, is_open)]).collect()), None]
+    begun = [*_torn_from(pieces.mapPartitions(outline).collect()), None]
 
     def cut(index: int, lines: Iterable[tuple[int, str]]) -> Iterator[tuple[int | None, int, str]]:
         """Each record as (None, piece, text), each part of a torn one with the piece it began in."""
