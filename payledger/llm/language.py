@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.llm.scratch import small_batches, written
-from payledger.llm.words import chunks
+from payledger.llm.words import chunks, portions
 
 #: Language families by ISO 639-1 code. A code not listed is a family of its own.
 FAMILIES = {
@@ -126,15 +126,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn every non-null value of ``lang_col`` from the texts that carry it."""
 
-    @F.pandas_udf("array<float>")
-    def vectors(texts: pd.Series) -> pd.Series:
-        values = texts.tolist()
-        return pd.Series([row for a, b in chunks(values, rows=AT_ONCE) for row in features(values[a:b])], dtype=object)
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            values = batch.column(1).to_pylist()
+            for a, b in chunks(values, rows=AT_ONCE):
+                table = features(values[a:b])
+                lists = pa.ListArray.from_arrays(np.arange(0, table.size + 1, FEATURES, dtype=np.int32), table.ravel())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), lists], names=["lang", "features"])
 
     small_batches(documents.sparkSession)
     labelled = documents.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = written(_sample(labelled, per_language).select("lang", vectors("text").alias("features")), "language-sample")
+    sample = written(_sample(labelled, per_language).mapInArrow(vectors, "lang string, features array<float>"), "language-sample")
     model = LanguageModel(sorted(r[0] for r in sample.select("lang").distinct().collect()))
     rows = sample.withColumn("features", array_to_vector("features"))
     groups: dict[str, list[str]] = {}
@@ -168,5 +171,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str
         # Workers live on: Arrow's idle memory goes back to the machine.
         pa.default_memory_pool().release_unused()
 
-    found = documents.select(F.struct("*").alias("row"), predict(F.col(text_col)).alias("found"))
+    # Of a deterministic function Spark makes a second call for a filter on its result, with workers of its own.
+    once = predict.asNondeterministic()
+    found = documents.select(F.struct("*").alias("row"), once(F.col(text_col)).alias("found"))
     return found.select("row", "found.lang_pred", "found.score")

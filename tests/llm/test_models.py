@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from payledger.llm import byte_pairs, lattice, text_likelihood
-from payledger.llm.language import _sample, fit_language_model, identify_languages
+from payledger.llm.language import LanguageModel, _sample, fit_language_model, identify_languages
 from payledger.llm.page_text import main_text
 from payledger.llm.text_likelihood import _most_frequent, score_texts
 
@@ -54,6 +54,13 @@ def test_languages(spark):
     assert {r.lang_pred for r in identify_languages(asked, nothing).collect()} == {"und"}
 
 
+def test_a_filter_on_the_language_does_not_identify_it_again(spark):
+    texts = spark.createDataFrame([(1, "the ship"), (2, None)], "doc_id long, text string")
+    known = identify_languages(texts, LanguageModel(["en"])).where("lang_pred <> 'und'")
+    assert known._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [(r.row.doc_id, r.lang_pred) for r in known.collect()] == [(1, "en")]
+
+
 def test_language_sample_ignores_how_often_a_text_is_repeated(spark):
     texts = ["again and again"] * 5000 + [f"text number {i}" for i in range(400)]
     rows = spark.createDataFrame([("en", t) for t in texts], "lang string, text string")
